@@ -9,8 +9,22 @@ writes a table, in which case it returns what was written).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-
-from facturo.plans import companies, consumption, crm, ledger, reports
+from pyspark.sql import functions as F
+
+from facturo.plans import (
+    clusters,
+    companies,
+    company_summaries,
+    consumption,
+    crm,
+    followup,
+    ledger,
+    ledger_analytics,
+    models,
+    quality,
+    reports,
+)
+from facturo.plans import bills as bills_plans
 from facturo.sources.tables import output_root, read_table, table_exists, table_path
 
 
@@ -161,3 +175,264 @@ def report_set(spark: SparkSession, folder: str, ledger_df: DataFrame | None = N
 def publish_reports(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the five reports, each fully overwritten, and return the cells written."""
     return reports.publish_reports(spark, report_set(spark, folder), f"{output_root(spark)}/published")
+
+
+# --- Bills -------------------------------------------------------------------
+
+
+def monthly_bill_type_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Bill counts and amounts per calendar month and stored type."""
+    return bills_plans.monthly_bill_type_mix(*_tables(spark, folder, "bills"))
+
+
+def late_bill_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """Bills changed more than 30 days after creation, per entity and creation month."""
+    return bills_plans.late_bill_corrections(*_tables(spark, folder, "bills"))
+
+
+def new_entities_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Billing entities billed for the first time, and at all, per month."""
+    return bills_plans.new_entities_by_month(*_tables(spark, folder, "bills", "billings"))
+
+
+def company_activity_span(spark: SparkSession, folder: str) -> DataFrame:
+    """First and last bill, active months and entities per company."""
+    return bills_plans.company_activity_span(*_tables(spark, folder, "bills", "billings", "societies"))
+
+
+def credit_share_by_company(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of credit notes among each company's documents in the period."""
+    return bills_plans.credit_share_by_company(*_tables(spark, folder, "bills", "billings", "societies"))
+
+
+def orphan_bills(spark: SparkSession, folder: str) -> DataFrame:
+    """Billing ids used by bills that match no entity."""
+    return bills_plans.orphan_bills(*_tables(spark, folder, "bills", "billings"))
+
+
+def inactive_entities_recent_bills(spark: SparkSession, folder: str) -> DataFrame:
+    """Unactive entities still billed in the period."""
+    return bills_plans.inactive_entities_recent_bills(*_tables(spark, folder, "bills", "billings"))
+
+
+def dormant_active_companies(spark: SparkSession, folder: str) -> DataFrame:
+    """Active companies with no billed document in the period."""
+    return bills_plans.dormant_active_companies(*_tables(spark, folder, "bills", "billings", "societies"))
+
+
+def golive_to_first_bill(spark: SparkSession, folder: str) -> DataFrame:
+    """Days between CRM go-live and first billed document per company."""
+    bills, billings, societies = _tables(spark, folder, "bills", "billings", "societies")
+    return bills_plans.golive_to_first_bill(crm_portfolio(spark, folder), bills, billings, societies)
+
+
+def company_id_validation(spark: SparkSession, folder: str) -> DataFrame:
+    """Entities reached by eligible bills whose company id is malformed."""
+    return bills_plans.company_id_validation(*_tables(spark, folder, "bills", "billings"))
+
+
+def bills_validated(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid distinct bills; invalid ones are written to the quarantine table with a reason."""
+    from facturo.sources.tables import replace_table
+
+    checked = bills_plans.checked_bills(*_tables(spark, folder, "bills"))
+    root = output_root(spark)
+    replace_table(checked, f"{root}/bills_checked")
+    from facturo.sources.tables import live_version_path
+
+    stored = spark.read.parquet(live_version_path(spark, f"{root}/bills_checked"))
+    replace_table(bills_plans.quarantined_bills(stored), f"{root}/bills_quarantine")
+    return bills_plans.valid_bills(stored)
+
+
+def approx_distinct_entities_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct billing entities per month."""
+    return bills_plans.approx_distinct_entities_by_month(*_tables(spark, folder, "bills"))
+
+
+def approx_bill_amount_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate bill amount percentiles per fiscal year."""
+    return bills_plans.approx_bill_amount_quantiles(*_tables(spark, folder, "bills"))
+
+
+def approx_top_billing_entities(spark: SparkSession, folder: str) -> DataFrame:
+    """Billing entities carrying at least one percent of the period's bills."""
+    return bills_plans.approx_top_billing_entities(*_tables(spark, folder, "bills"))
+
+
+def sampled_bill_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """A seeded one-percent sample of the period's bills."""
+    return bills_plans.sampled_bill_audit(*_tables(spark, folder, "bills"))
+
+
+# --- Ledger analyses -----------------------------------------------------------
+
+
+def fiscal_year_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Consumption per company and fiscal year over the ledger."""
+    return ledger_analytics.fiscal_year_totals(current_ledger(spark, folder))
+
+
+def fiscal_year_over_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Change in each company's consumption from one fiscal year to the next."""
+    return ledger_analytics.fiscal_year_over_year(current_ledger(spark, folder))
+
+
+def fiscal_ytd_running(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly consumption with its fiscal year-to-date running total."""
+    return ledger_analytics.fiscal_ytd_running(current_ledger(spark, folder))
+
+
+def top_companies_by_fiscal_year(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten largest companies by consumption in each fiscal year."""
+    return ledger_analytics.top_companies_by_fiscal_year(current_ledger(spark, folder))
+
+
+def consumption_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """Ledger totals per company-month, company-year, fiscal year and overall."""
+    return ledger_analytics.consumption_rollup(current_ledger(spark, folder))
+
+
+def spend_anomaly_flags(spark: SparkSession, folder: str) -> DataFrame:
+    """Entity months far above the entity's usual monthly consumption."""
+    return ledger_analytics.spend_anomaly_flags(current_ledger(spark, folder))
+
+
+def ledger_rename_double_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Entity months counted more than once in the ledger."""
+    return ledger_analytics.ledger_rename_double_count(current_ledger(spark, folder))
+
+
+def history_key_collisions(spark: SparkSession, folder: str) -> DataFrame:
+    """Repeated keys in the frozen history and the values the upsert keeps."""
+    history = read_table(_session(spark), folder, "consumption_history", with_order=True)
+    return ledger_analytics.history_key_collisions(history)
+
+
+def history_backfill_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Entity months where the frozen history and the bills disagree."""
+    from facturo.operators.dedupe import keep_last
+    from facturo.sources.schemas import LEDGER_KEY
+    from facturo.sources.tables import table_order
+
+    history = read_table(_session(spark), folder, "consumption_history", with_order=True)
+    last = keep_last(history, list(LEDGER_KEY), table_order())
+    rebuilt = consumption.consumption_backfill(*_tables(spark, folder, "bills", "billings", "societies"))
+    return ledger_analytics.history_backfill_reconciliation(last, rebuilt)
+
+
+def account_owner_portfolio(spark: SparkSession, folder: str) -> DataFrame:
+    """Companies, active companies and fiscal-year consumption per CRM account owner."""
+    return ledger_analytics.account_owner_portfolio(crm_portfolio(spark, folder), current_ledger(spark, folder))
+
+
+# --- Quality -------------------------------------------------------------------
+
+
+def entities_without_company(spark: SparkSession, folder: str) -> DataFrame:
+    """Billing entities whose company id is missing, malformed or unknown."""
+    return quality.entities_without_company(*_tables(spark, folder, "billings", "societies"))
+
+
+def entity_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Billing entities compared between the collection and the embedded copies."""
+    return quality.entity_reconciliation(*_tables(spark, folder, "billings", "societies"))
+
+
+def crm_duplicate_companies(spark: SparkSession, folder: str) -> DataFrame:
+    """Companies carried by several CRM organisations."""
+    return quality.crm_duplicate_companies(crm_portfolio(spark, folder))
+
+
+def crm_base_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Active companies without CRM record and CRM ids without active company."""
+    (societies,) = _tables(spark, folder, "societies")
+    return quality.crm_base_coverage(companies.company_base(societies, ordered=False), crm_portfolio(spark, folder))
+
+
+def company_name_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Companies whose names differ between ledger, base and CRM."""
+    return quality.company_name_conflicts(account_report_plan(spark, folder))
+
+
+def company_duplicate_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of companies linked by shared billing ids or entity legal names."""
+    return clusters.company_duplicate_clusters(*_tables(spark, folder, "billings", "societies"))
+
+
+# --- Company summaries ---------------------------------------------------------
+
+
+def payment_method_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Embedded entities per company and payment method."""
+    return company_summaries.payment_method_summary(billing_entities(spark, folder))
+
+
+def subscription_pack_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Active companies, revenue and sign-on adoption per subscription pack."""
+    (societies,) = _tables(spark, folder, "societies")
+    return company_summaries.subscription_pack_summary(companies.company_base(societies, ordered=False))
+
+
+def corporate_code_inventory(spark: SparkSession, folder: str) -> DataFrame:
+    """Negotiated corporate codes per company and airline."""
+    return company_summaries.corporate_code_inventory(*_tables(spark, folder, "societies"))
+
+
+def flight_vendor_usage(spark: SparkSession, folder: str) -> DataFrame:
+    """Fare settings per airline vendor among active companies."""
+    return company_summaries.flight_vendor_usage(*_tables(spark, folder, "societies"))
+
+
+def company_items(spark: SparkSession, folder: str) -> DataFrame:
+    """Every company with the sorted list of its booked items."""
+    return company_summaries.company_items(*_tables(spark, folder, "societies", "society_items"))
+
+
+# --- Follow-up and models ------------------------------------------------------
+
+
+def consumption_drop_warning(spark: SparkSession, folder: str) -> DataFrame:
+    """Companies whose consumption fell from one fiscal year to the next."""
+    (societies,) = _tables(spark, folder, "societies")
+    sheet = None
+    if table_exists(spark, table_path(folder, "warning_report")):
+        sheet = warning_report_clean(spark, folder)
+    return followup.consumption_drop_warning(current_ledger(spark, folder), societies, sheet)
+
+
+def contract_end_exposure(spark: SparkSession, folder: str) -> DataFrame:
+    """Consumption of companies whose CRM contract ends soon."""
+    (bills,) = _tables(spark, folder, "bills")
+    return followup.contract_end_exposure(crm_portfolio(spark, folder), current_ledger(spark, folder), bills)
+
+
+def _features(spark: SparkSession, folder: str) -> DataFrame:
+    billings, societies = _tables(spark, folder, "billings", "societies")
+    return models.company_features(current_ledger(spark, folder), billings, societies)
+
+
+def churn_risk_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Churn probability per CRM-linked company from a logistic regression."""
+    (societies,) = _tables(spark, folder, "societies")
+    portfolio = crm_portfolio(spark, folder).join(
+        societies.select(F.col("_id").alias("societyId")), "societyId", "left_semi"
+    )
+    return models.churn_risk_scores(portfolio, _features(spark, folder))
+
+
+def monthly_consumption_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Three-month consumption forecast per company from its ledger trend."""
+    return models.monthly_consumption_forecast(current_ledger(spark, folder))
+
+
+def company_segments(spark: SparkSession, folder: str) -> DataFrame:
+    """Active companies clustered into segments."""
+    (societies,) = _tables(spark, folder, "societies")
+    return models.company_segments(_features(spark, folder), societies)
+
+
+def crm_company_name_match(spark: SparkSession, folder: str) -> DataFrame:
+    """Companies proposed for CRM organisations without a company id."""
+    (societies,) = _tables(spark, folder, "societies")
+    return models.crm_company_name_match(crm.latest_records(crm_records(spark, folder)), societies)
