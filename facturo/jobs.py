@@ -25,7 +25,7 @@ from facturo.plans import (
     reports,
 )
 from facturo.plans import bills as bills_plans
-from facturo.sources.tables import output_root, read_table, table_exists, table_path
+from facturo.sources.tables import job_dir, output_root, read_table, stream_path, table_exists, table_path
 
 
 def _session(spark: SparkSession) -> SparkSession:
@@ -436,3 +436,68 @@ def crm_company_name_match(spark: SparkSession, folder: str) -> DataFrame:
     """Companies proposed for CRM organisations without a company id."""
     (societies,) = _tables(spark, folder, "societies")
     return models.crm_company_name_match(crm.latest_records(crm_records(spark, folder)), societies)
+
+
+# --- Streaming ----------------------------------------------------------------
+
+
+def _stream(spark: SparkSession, folder: str):
+    from facturo.streaming import bills_stream
+
+    return bills_stream.bill_stream(_session(spark), stream_path(folder, "bills"))
+
+
+def streaming_monthly_consumption(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly consumption kept current from the bill stream."""
+    from facturo.streaming import bills_stream
+
+    base = job_dir(spark, "streaming_monthly_consumption", folder)
+    billings, societies = _tables(spark, folder, "billings", "societies")
+    return bills_stream.streaming_monthly_consumption(
+        _stream(spark, folder), billings, societies, f"{base}/table", f"{base}/_checkpoint"
+    )
+
+
+def streaming_ledger_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """The consumption ledger maintained from the bill stream."""
+    from facturo.streaming import bills_stream
+
+    base = job_dir(spark, "streaming_ledger_upsert", folder)
+    billings, societies = _tables(spark, folder, "billings", "societies")
+    history = read_table(spark, folder, "consumption_history", with_order=True)
+    return bills_stream.streaming_ledger_upsert(
+        _stream(spark, folder), billings, societies, history, f"{base}/monthly", f"{base}/ledger", f"{base}/_checkpoint"
+    )
+
+
+def streaming_bill_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid streamed bills, once each; invalid ones go to the quarantine table."""
+    from facturo.streaming import bills_stream
+
+    base = job_dir(spark, "streaming_bill_quarantine", folder)
+    return bills_stream.streaming_bill_quarantine(
+        _stream(spark, folder), f"{base}/valid", f"{base}/quarantine", f"{base}/_checkpoint"
+    )
+
+
+def streaming_daily_billing(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily billed totals per type from the bill stream."""
+    from facturo.streaming import bills_stream
+
+    base = job_dir(spark, "streaming_daily_billing", folder)
+    return bills_stream.streaming_daily_billing(_stream(spark, folder), f"{base}/table", f"{base}/_checkpoint")
+
+
+def streaming_late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    """Late bills per arrival day from the bill stream."""
+    from facturo.streaming import bills_stream
+
+    base = job_dir(spark, "streaming_late_arrivals", folder)
+    return bills_stream.streaming_late_arrivals(_stream(spark, folder), f"{base}/table", f"{base}/_checkpoint")
+
+
+def nightly_account_run(spark: SparkSession, folder: str) -> DataFrame:
+    """The scheduled end-to-end run with a status row per step."""
+    from facturo.plans import nightly
+
+    return nightly.nightly_account_run(_session(spark), folder, job_dir(spark, "nightly_account_run", folder))

@@ -28,7 +28,7 @@ from facturo.operators.aggregate import count_rows, money_sum
 from facturo.operators.dedupe import distinct_documents
 from facturo.operators.upsert import upsert
 from facturo.sources.schemas import LEDGER_COLUMNS, LEDGER_KEY
-from facturo.sources.tables import table_order
+from facturo.sources.tables import ORDER_COLUMNS
 
 # Bill types that make up consumption; compared exactly (case and spaces matter).
 BILLED_TYPES = ("receipt", "credit", "unitary")
@@ -253,7 +253,7 @@ def consumption_ledger(history: DataFrame, current: DataFrame) -> DataFrame:
     among history rows with one key the last line wins, and any current row
     beats them all. Every column comes unchanged from the winning row.
     """
-    order = [c._jc.toString() for c in table_order()]
+    order = list(ORDER_COLUMNS)
     return upsert(history, current.select(*LEDGER_COLUMNS), LEDGER_KEY, history_order=order, columns=LEDGER_COLUMNS)
 
 

@@ -17,6 +17,7 @@ from facturo.sources.schemas import TABLES
 # Position of a row in its table: the file it lives in, then its index there.
 ORDER_FILE = "_order_file"
 ORDER_ROW = "_order_row"
+ORDER_COLUMNS = (ORDER_FILE, ORDER_ROW)
 CURRENT_POINTER = "_CURRENT"
 
 
@@ -45,6 +46,23 @@ def table_order() -> list[Column]:
     return [F.col(ORDER_FILE), F.col(ORDER_ROW)]
 
 
+def stream_path(folder: str, name: str) -> str:
+    """Glob for streaming one collection, whether exported as one file or a folder of files."""
+    return f"{folder.rstrip('/')}/{name}.parque[t]"
+
+
+def job_dir(spark: SparkSession, job: str, folder: str) -> str:
+    """Folder for the tables and streaming progress of ``job`` run over the exports in ``folder``.
+
+    Keyed by the input folder too, so runs over different snapshots never share
+    a streaming checkpoint or a table that is merged in place.
+    """
+    import hashlib
+
+    digest = hashlib.sha1(folder.rstrip("/").encode("utf-8")).hexdigest()[:12]
+    return f"{output_root(spark)}/{job}/{digest}"
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
     fs_path = _hadoop_path(spark, path)
     return fs_path.getFileSystem(_hadoop_conf(spark)).exists(fs_path)
