@@ -308,3 +308,106 @@ def sampled_bill_audit(bills: DataFrame, fraction: float = 0.01, seed: int = 42,
     docs = billed_documents(bills, since=since, columns=("_id", "billingId", "type", "createdAt", "amount"))
     draw = F.xxhash64(F.col("_id"), F.lit(seed)).bitwiseAND(F.lit(0x7FFFFFFFFFFFFFFF)).cast("double") / F.lit(float(2**63))
     return docs.where(draw < F.lit(fraction)).select("_id", "billingId", "type", "createdAt", "amount")
+
+
+# Reference SQL (DuckDB) stating what the bill jobs return, as test oracles.
+_TYPES = "('receipt', 'credit', 'unitary')"
+_CUTOFF = "TIMESTAMPTZ '2024-10-01 00:00:00+00'"
+_MONTH = "CAST(date_trunc('month', timezone('UTC', {c})) AS DATE)"
+_PAIRS = """SELECT DISTINCT b.id AS billingId, s._id AS companyId FROM billings b
+  JOIN societies s ON s._id = lower(b.companyId) WHERE regexp_full_match(b.companyId, '[0-9a-fA-F]{24}')"""
+
+MONTHLY_BILL_TYPE_MIX_SQL = f"""
+WITH d AS (SELECT DISTINCT _id, type, createdAt, price.amount AS amount FROM bills WHERE createdAt IS NOT NULL)
+SELECT {_MONTH.format(c='createdAt')} AS year_month, type, COUNT(*) AS bills,
+       CAST(COALESCE(SUM(amount), 0) AS DECIMAL(18,2)) AS amount,
+       COUNT(*) FILTER (WHERE amount IS NULL) AS null_amounts
+FROM d GROUP BY 1, 2
+"""
+
+LATE_BILL_CORRECTIONS_SQL = f"""
+WITH d AS (SELECT DISTINCT _id, billingId, createdAt, updatedAt, price.amount AS amount FROM bills
+           WHERE type IN {_TYPES} AND createdAt IS NOT NULL AND billingId IS NOT NULL),
+l AS (SELECT *, epoch_us(updatedAt) - epoch_us(createdAt) AS delay FROM d
+      WHERE epoch_us(updatedAt) - epoch_us(createdAt) > CAST(2592000000000 AS BIGINT))
+SELECT billingId, {_MONTH.format(c='createdAt')} AS year_month, COUNT(*) AS late_bills,
+       CAST(COALESCE(SUM(amount), 0) AS DECIMAL(18,2)) AS late_amount,
+       CAST(MAX(floor(delay / 86400000000.0)) AS INTEGER) AS max_delay_days
+FROM l GROUP BY 1, 2
+"""
+
+NEW_ENTITIES_BY_MONTH_SQL = f"""
+WITH em AS (SELECT DISTINCT billingId, {_MONTH.format(c='createdAt')} AS year_month FROM bills
+            WHERE type IN {_TYPES} AND createdAt IS NOT NULL
+              AND billingId IN (SELECT id FROM billings WHERE id IS NOT NULL)),
+f AS (SELECT billingId, MIN(year_month) AS year_month FROM em GROUP BY 1)
+SELECT a.year_month, a.active_entities, COALESCE(n.new_entities, 0) AS new_entities
+FROM (SELECT year_month, COUNT(*) AS active_entities FROM em GROUP BY 1) a
+LEFT JOIN (SELECT year_month, COUNT(*) AS new_entities FROM f GROUP BY 1) n USING (year_month)
+"""
+
+COMPANY_ACTIVITY_SPAN_SQL = f"""
+WITH d AS (SELECT DISTINCT _id, billingId, createdAt FROM bills WHERE type IN {_TYPES} AND createdAt IS NOT NULL),
+p AS ({_PAIRS})
+SELECT p.companyId, MIN(d.createdAt) AS first_bill_at, MAX(d.createdAt) AS last_bill_at,
+       COUNT(DISTINCT d._id) AS bills, COUNT(DISTINCT {_MONTH.format(c='d.createdAt')}) AS active_months,
+       COUNT(DISTINCT d.billingId) AS entities
+FROM d JOIN p USING (billingId) GROUP BY 1
+"""
+
+CREDIT_SHARE_BY_COMPANY_SQL = f"""
+WITH d AS (SELECT DISTINCT _id, billingId, type, price.amount AS amount FROM bills
+           WHERE type IN {_TYPES} AND createdAt >= {_CUTOFF}),
+p AS ({_PAIRS}),
+j AS (SELECT DISTINCT p.companyId, d._id, d.type, d.amount FROM d JOIN p USING (billingId))
+SELECT companyId,
+       COUNT(*) FILTER (WHERE type <> 'credit') AS debit_count,
+       CAST(COALESCE(SUM(amount) FILTER (WHERE type <> 'credit'), 0) AS DECIMAL(18,2)) AS debit_amount,
+       COUNT(*) FILTER (WHERE type = 'credit') AS credit_count,
+       CAST(COALESCE(SUM(amount) FILTER (WHERE type = 'credit'), 0) AS DECIMAL(18,2)) AS credit_amount,
+       CAST(COUNT(*) FILTER (WHERE type = 'credit') AS DOUBLE) / COUNT(*) AS credit_ratio
+FROM j GROUP BY 1
+"""
+
+ORPHAN_BILLS_SQL = """
+WITH d AS (SELECT DISTINCT _id, billingId, createdAt, price.amount AS amount FROM bills WHERE billingId IS NOT NULL)
+SELECT billingId, COUNT(*) AS bills, CAST(COALESCE(SUM(amount), 0) AS DECIMAL(18,2)) AS amount,
+       MIN(createdAt) AS first_at, MAX(createdAt) AS last_at
+FROM d WHERE billingId NOT IN (SELECT id FROM billings WHERE id IS NOT NULL) GROUP BY 1
+"""
+
+INACTIVE_ENTITIES_RECENT_BILLS_SQL = f"""
+WITH d AS (SELECT DISTINCT _id, billingId, createdAt, price.amount AS amount FROM bills
+           WHERE type IN {_TYPES} AND createdAt >= {_CUTOFF}),
+g AS (SELECT billingId, COUNT(*) AS bills, CAST(COALESCE(SUM(amount), 0) AS DECIMAL(18,2)) AS amount,
+             MAX(createdAt) AS last_bill_at FROM d GROUP BY 1)
+SELECT b._id, b.raison, b.companyId, g.bills, g.amount, g.last_bill_at
+FROM billings b JOIN g ON g.billingId = b.id WHERE b.status = 'unactive'
+"""
+
+DORMANT_ACTIVE_COMPANIES_SQL = f"""
+WITH d AS (SELECT DISTINCT billingId FROM bills WHERE type IN {_TYPES} AND createdAt >= {_CUTOFF}),
+pt AS (SELECT id AS billingId, lower(companyId) AS societyId FROM billings
+       WHERE regexp_full_match(companyId, '[0-9a-fA-F]{{24}}')),
+reached AS (SELECT DISTINCT societyId FROM pt WHERE billingId IN (SELECT billingId FROM d WHERE billingId IS NOT NULL)),
+ent AS (SELECT societyId, COUNT(*) AS entities FROM pt GROUP BY 1)
+SELECT s._id AS societyId, replace(s.name, '+Simple', 'Plus Simple') AS societyName, s.createdAt,
+       COALESCE(e.entities, 0) AS entities
+FROM societies s LEFT JOIN ent e ON e.societyId = s._id
+WHERE s.status = 0 AND s._id NOT IN (SELECT societyId FROM reached)
+"""
+
+COMPANY_ID_VALIDATION_SQL = f"""
+WITH d AS (SELECT DISTINCT _id, billingId FROM bills WHERE type IN {_TYPES} AND createdAt >= {_CUTOFF})
+SELECT b._id, b.companyId, COUNT(DISTINCT d._id) AS bills
+FROM billings b JOIN d ON d.billingId = b.id
+WHERE b.companyId IS NOT NULL AND NOT regexp_full_match(b.companyId, '[0-9a-fA-F]{{24}}')
+GROUP BY 1, 2
+"""
+
+BILLS_VALIDATED_SQL = """
+WITH d AS (SELECT DISTINCT _id, billingId, type, createdAt, updatedAt, price.amount AS amount FROM bills)
+SELECT _id, billingId, type, createdAt, updatedAt, amount FROM d
+WHERE regexp_full_match(_id, '[0-9a-fA-F]{24}') AND billingId IS NOT NULL
+  AND type IN ('receipt', 'credit', 'unitary', 'quote') AND createdAt IS NOT NULL AND amount IS NOT NULL
+"""

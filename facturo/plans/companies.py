@@ -205,3 +205,30 @@ def negotiated_tariffs(societies: DataFrame, ledger: DataFrame, portfolio: DataF
         "account",
         "churn",
     )
+
+
+# Reference SQL (DuckDB) stating what the company jobs return, as test oracles.
+COMPANY_BASE_SQL = """
+SELECT _id AS societyId, id, replace(name, '+Simple', 'Plus Simple') AS societyName, status,
+       sub_price, fceCode, createdAt, salesName, fullVoucher,
+       list_filter(list_transform(settings.subscriptions, lambda x: x.name), lambda x: x IS NOT NULL)[1] AS pack_name,
+       list_filter(list_transform(settings.subscriptions, lambda x: x.price.amount), lambda x: x IS NOT NULL)[1] AS pack_price,
+       settings.flight.bluebizz AS bluebizz, settings.config.ssoConnect AS ssoConnect
+FROM societies
+WHERE status = 0
+"""
+
+BILLING_ENTITIES_SQL = """
+SELECT s._id AS societyId, replace(s.name, '+Simple', 'Plus Simple') AS societyName,
+       e.raison, e.address.label AS address, e.service, e.mandatId, e.status AS mandat_status,
+       s.settings.amex.cardHolderName AS amex,
+       CASE WHEN s.settings.amex.cardHolderName IS NOT NULL THEN 'carte logée'
+            WHEN e.mandatId IS NOT NULL THEN 'mandat' ELSE 'virement' END AS payment
+FROM societies s CROSS JOIN UNNEST(s.billings) AS t(e)
+"""
+
+INACTIVE_ENTITIES_SQL = """
+SELECT b._id, s.name, b.raison, b.address.label AS address, b.status
+FROM billings b JOIN societies s ON s._id = lower(b.companyId)
+WHERE b.status = 'unactive' AND regexp_full_match(b.companyId, '[0-9a-fA-F]{24}')
+"""

@@ -61,3 +61,27 @@ def company_items(societies: DataFrame, items: DataFrame) -> DataFrame:
     joined = societies.select(F.col("_id").alias("society_id"), "id").join(per_company, "id", "left")
     listed = F.coalesce(F.array_sort(F.col("items")), F.array().cast("array<bigint>"))
     return joined.select("society_id", listed.alias("items"), F.size(listed).cast("bigint").alias("item_count"))
+
+
+# Reference SQL (DuckDB) for the summaries, as test oracles.
+CORPORATE_CODE_INVENTORY_SQL = """
+SELECT _id AS societyId, e.key AS airline, e.value AS code, status
+FROM societies CROSS JOIN UNNEST(map_entries(corporateCodes)) AS t(e)
+"""
+
+FLIGHT_VENDOR_USAGE_SQL = """
+SELECT e.vendor AS vendor, COUNT(DISTINCT s._id) AS companies, COUNT(*) AS elements,
+       COUNT(*) FILTER (WHERE e.type = 'FareCode') AS fare_codes, COUNT(e.value) AS with_value
+FROM societies s CROSS JOIN UNNEST(s.settings.flight.sabre) AS t(e)
+WHERE s.status = 0 AND e.vendor IS NOT NULL
+GROUP BY e.vendor
+"""
+
+COMPANY_ITEMS_SQL = """
+SELECT s._id AS society_id,
+       COALESCE(list_sort(i.items), []) AS items,
+       CAST(COALESCE(len(i.items), 0) AS BIGINT) AS item_count
+FROM societies s
+LEFT JOIN (SELECT society._id AS id, list(item_id) AS items FROM society_items
+           WHERE society._id IS NOT NULL GROUP BY 1) i ON i.id = s.id
+"""

@@ -86,3 +86,31 @@ def crm_portfolio(pages: DataFrame, fields=CRM_FIELDS, status_labels=STATUS_LABE
         blank_to_null(F.get_json_object(field("account"), "$.name")).alias("account"),
         field("churn").alias("churn"),
     )
+
+
+# Reference SQL (DuckDB) for the decoded portfolio, as a test oracle.
+CRM_PORTFOLIO_SQL = """
+WITH r AS (
+  SELECT page_id, fetched_at, generate_subscripts(data, 1) AS pos, unnest(data) AS rec FROM crm_pages
+), k AS (
+  SELECT *, rec['id'] AS org_id FROM r
+), latest AS (
+  SELECT * FROM k WHERE org_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY org_id ORDER BY fetched_at DESC NULLS LAST, page_id DESC, pos DESC) = 1
+  UNION ALL
+  SELECT * FROM k WHERE org_id IS NULL
+), f AS (
+  SELECT nullif(rec['name'], '') AS societyName, nullif(rec['cf_society'], '') AS societyId,
+         nullif(rec['cf_status'], '') AS s, nullif(rec['cf_golive'], '') AS g,
+         nullif(rec['cf_signature'], '') AS signature, nullif(rec['cf_contract_end'], '') AS fin_contrat,
+         nullif(rec['cf_award'], '') AS awarde, nullif(rec['cf_account'], '') AS a,
+         nullif(rec['cf_churn'], '') AS churn
+  FROM latest
+)
+SELECT societyName, societyId,
+       CASE WHEN s IN ('746', '755', '763') THEN 'ACTIF' WHEN s IN ('747', '748', '751') THEN 'INACTIF'
+            WHEN s IN ('749', '750') THEN 'TEST' ELSE s END AS company_status,
+       substr(g, 1, 10) AS company_golive, signature, fin_contrat, awarde,
+       nullif(CASE WHEN json_valid(a) THEN json_extract_string(a, '$.name') END, '') AS account, churn
+FROM f
+"""

@@ -110,3 +110,15 @@ def company_name_conflicts(report: DataFrame) -> DataFrame:
         )
         .agg(count_rows().alias("rows"))
     )
+
+
+# Reference SQL (DuckDB) for the checks, as test oracles.
+ENTITIES_WITHOUT_COMPANY_SQL = """
+SELECT _id, companyId,
+       CASE WHEN companyId IS NULL THEN 'null'
+            WHEN NOT regexp_full_match(companyId, '[0-9a-fA-F]{24}') THEN 'malformed'
+            ELSE 'unknown' END AS problem
+FROM billings
+WHERE companyId IS NULL OR NOT regexp_full_match(companyId, '[0-9a-fA-F]{24}')
+   OR lower(companyId) NOT IN (SELECT _id FROM societies)
+"""

@@ -130,3 +130,14 @@ def publish_reports(spark: SparkSession, reports: dict[str, DataFrame | None], r
         m = write_destination(df, f"{root.rstrip('/')}/{name}", fmt)
         out.append((name, m["rows"], m["columns"], m["cells"]))
     return spark.createDataFrame(out, METRICS_SCHEMA)
+
+
+# Reference SQL (DuckDB) for the cleaned warning sheet, as a test oracle.
+WARNING_REPORT_CLEAN_SQL = """
+SELECT societyName,
+""" + ",\n".join(
+    f"""       CASE WHEN {c} IS NULL OR {c} IN ('None', 'nan', 'NA', '') THEN NULL
+            WHEN regexp_full_match({c}, '\\s*-?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)\\s*')
+            THEN TRY_CAST(regexp_replace({c}, '^\\s+|\\s+$', '', 'g') AS DOUBLE) END AS {c}"""
+    for c in WARNING_YEAR_COLUMNS
+) + "\nFROM warning_report\n"
