@@ -50,11 +50,15 @@ def nightly_account_run(spark: SparkSession, folder: str, out: str) -> DataFrame
     Returns one row per step: status ``ok``, ``failed`` (with a message) or
     ``skipped`` (a step it depends on failed), and the row count of its result.
     """
-    inputs = {
-        name: read_table(spark, folder, name)
-        for name in ("bills", "billings", "societies", "crm_pages")
-    }
-    history = read_table(spark, folder, "consumption_history", with_order=True)
+    scans: dict[str, DataFrame] = {}
+
+    def table(name: str) -> DataFrame:
+        # Scanned on first use, inside the step that needs it, so a missing
+        # input fails that step (and its dependents) rather than the whole run.
+        if name not in scans:
+            scans[name] = read_table(spark, folder, name, with_order=name == "consumption_history")
+        return scans[name]
+
     warning_exists = table_exists(spark, table_path(folder, "warning_report"))
     results: dict[str, DataFrame] = {}
     cached: list[DataFrame] = []
@@ -66,19 +70,19 @@ def nightly_account_run(spark: SparkSession, folder: str, out: str) -> DataFrame
 
     builders = {
         "monthly_consumption": lambda: keep(
-            consumption.monthly_consumption(inputs["bills"], inputs["billings"], inputs["societies"])
+            consumption.monthly_consumption(table("bills"), table("billings"), table("societies"))
         ),
         "conformed_consumption": lambda: keep(consumption.conformed_consumption(results["monthly_consumption"])),
         "consumption_ledger": lambda: ledger.write_ledger(
-            consumption.consumption_ledger(history, results["conformed_consumption"]), f"{out}/consumption_ledger"
+            consumption.consumption_ledger(table("consumption_history"), results["conformed_consumption"]), f"{out}/consumption_ledger"
         ),
-        "company_base": lambda: keep(companies.company_base(inputs["societies"], ordered=False)),
-        "crm_portfolio": lambda: keep(crm.crm_portfolio(inputs["crm_pages"])),
+        "company_base": lambda: keep(companies.company_base(table("societies"), ordered=False)),
+        "crm_portfolio": lambda: keep(crm.crm_portfolio(table("crm_pages"))),
         "negotiated_tariffs": lambda: companies.negotiated_tariffs(
-            inputs["societies"], results["consumption_ledger"], results["crm_portfolio"]
+            table("societies"), results["consumption_ledger"], results["crm_portfolio"]
         ),
-        "billing_entities": lambda: companies.billing_entities(inputs["societies"]),
-        "inactive_entities": lambda: companies.inactive_entities(inputs["billings"], inputs["societies"]),
+        "billing_entities": lambda: companies.billing_entities(table("societies")),
+        "inactive_entities": lambda: companies.inactive_entities(table("billings"), table("societies")),
         "account_report": lambda: _write_report(
             reports.account_report(results["consumption_ledger"], results["company_base"], results["crm_portfolio"]),
             f"{out}/account_report",
