@@ -256,16 +256,20 @@ def quarantined_bills(checked: DataFrame) -> DataFrame:
     return checked.where(F.col("reason").isNotNull()).select("_id", "reason")
 
 
-def approx_distinct_entities_by_month(bills: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct billing ids per calendar month (HyperLogLog++, relative error ``rsd``).
-
-    Repeated copies do not change a distinct count, so no de-duplication pass is needed.
+def approx_distinct_entities_by_month(bills: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Estimated distinct billing ids per calendar month with mergeable HLL sketches.
+
+    Spark's DataSketches HLL aggregate keeps small months in exact coupon-list
+    mode and switches to ``2**lg_config_k`` registers (about 0.8 % relative
+    error at 14) as a month grows, so the cost per month is bounded whatever
+    the history. Repeated copies do not change a distinct count, so no
+    de-duplication pass is needed.
     """
     picked = bills.where(
         F.col("type").isin(list(BILLED_TYPES)) & F.col("createdAt").isNotNull() & F.col("billingId").isNotNull()
     )
     return picked.groupBy(month_start(F.col("createdAt")).alias("year_month")).agg(
-        F.approx_count_distinct("billingId", rsd).alias("entities")
+        F.hll_sketch_estimate(F.hll_sketch_agg("billingId", lg_config_k)).alias("entities")
     )
 
 
