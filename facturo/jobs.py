@@ -501,3 +501,13 @@ def nightly_account_run(spark: SparkSession, folder: str) -> DataFrame:
     from facturo.plans import nightly
 
     return nightly.nightly_account_run(_session(spark), folder, job_dir(spark, "nightly_account_run", folder))
+
+
+def ledger_csv_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
+    """Export the ledger as ';'-delimited UTF-8 text with a header and read it back by name."""
+    from facturo.sources.delimited import read_delimited, write_delimited
+    from facturo.sources.schemas import LEDGER
+
+    path = f"{job_dir(spark, 'ledger_csv_roundtrip', folder)}/ledger_csv"
+    write_delimited(current_ledger(spark, folder), path)
+    return read_delimited(spark, path, LEDGER)

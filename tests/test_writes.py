@@ -117,3 +117,31 @@ def test_nightly_run_skips_dependents_of_a_failed_step(spark, mid_dir, scratch_d
     assert status["monthly_consumption"] == "failed"
     assert status["consumption_ledger"] == "skipped" and status["publish_reports"] == "skipped"
     assert status["company_base"] == "ok" and status["billing_entities"] == "ok"
+
+
+def test_delimited_round_trip_keeps_odd_text(spark, scratch_dir):
+    from facturo.sources.delimited import read_delimited, write_delimited
+    from facturo.sources.schemas import LEDGER
+
+    # Made-up ledger rows with separators, quotes, line breaks, edge spaces and accents.
+    rows = [
+        (" Sté; \"A\" ", "2024-10-01", 10, 2024, "id-1", "2024-2025", "Ça\nva", "a" * 24, "12.30", 3, "01-octobre"),
+        (None, "2021-07-01", 7, 2021, "id-2", None, "Straße ", "B" * 24, None, 0, "10-juillet"),
+    ]
+    df = spark.createDataFrame(rows, "r string, ym string, m int, y int, b string, g string, n string, c string, t string, k long, l string")
+    ledger_df = df.select(
+        F.col("r").alias("raison"), F.to_date("ym").alias("year_month"), F.col("m").alias("month"), F.col("y").alias("year"),
+        F.col("b").alias("billingId"), F.col("g").alias("range"), F.col("n").alias("societyName"), F.col("c").alias("companyId"),
+        F.col("t").cast("decimal(18,2)").alias("totalAmount"), F.col("k").alias("count"), F.col("l").alias("month_labels"),
+    )
+    write_delimited(ledger_df.repartition(2), f"{scratch_dir}/csv")
+    back = read_delimited(spark, f"{scratch_dir}/csv", LEDGER)
+    assert back.schema == LEDGER or [f.dataType for f in back.schema] == [f.dataType for f in LEDGER]
+    assert _same_rows(back, ledger_df)
+
+
+def test_ledger_csv_roundtrip_job(spark, mid_dir):
+    back = jobs.ledger_csv_roundtrip(spark, mid_dir)
+    expected = jobs.current_ledger(spark, mid_dir)
+    blanked = expected.select([F.when(F.col(c) == "", None).otherwise(F.col(c)).alias(c) if t == "string" else F.col(c) for c, t in expected.dtypes])
+    assert _same_rows(back, blanked)
