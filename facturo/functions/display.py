@@ -4,8 +4,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Columns that stay numeric in published reports.
-NUMERIC_REPORT_COLUMNS = ("totalAmount", "sub_price", "2022-2023", "2023-2024", "2024-2025")
+# Columns that stay numeric in published reports: amounts, subscription price and
+# the yearly totals of the warning sheet.
+NUMERIC_REPORT_COLUMNS = (
+    "totalAmount",
+    "sub_price",
+    "2022-2023",
+    "2023-2024",
+    "2024-2025",
+    "fy_2022_2023",
+    "fy_2023_2024",
+    "fy_2024_2025",
+)
 
 # Suffixes left by colliding join columns; published reports drop them.
 JOIN_LEFTOVER_SUFFIXES = ("_x", "_y")

@@ -15,8 +15,8 @@ def clean_company_name(c: Column, replacements=NAME_REPLACEMENTS) -> Column:
 
 
 def comparable_name(c: Column) -> Column:
-    """Name as compared across sources: edge white space removed, Unicode upper case."""
-    return F.upper(F.regexp_replace(c, r"^\s+|\s+$", ""))
+    """Name as compared across sources: edge white space (any Unicode space) removed, Unicode upper case."""
+    return F.upper(F.regexp_replace(c, r"(?U)^\s+|\s+$", ""))
 
 
 def blank_to_null(c: Column) -> Column:

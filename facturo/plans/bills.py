@@ -415,3 +415,24 @@ SELECT _id, billingId, type, createdAt, updatedAt, amount FROM d
 WHERE regexp_full_match(_id, '[0-9a-fA-F]{24}') AND billingId IS NOT NULL
   AND type IN ('receipt', 'credit', 'unitary', 'quote') AND createdAt IS NOT NULL AND amount IS NOT NULL
 """
+
+
+def _golive_sql() -> str:
+    from facturo.plans.crm import CRM_PORTFOLIO_SQL
+
+    return f"""
+WITH crm AS ({CRM_PORTFOLIO_SQL}),
+g AS (SELECT DISTINCT societyId, TRY_CAST(company_golive AS DATE) AS golive_date FROM crm
+      WHERE societyId IS NOT NULL AND regexp_full_match(company_golive, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+        AND TRY_CAST(company_golive AS DATE) IS NOT NULL),
+d AS (SELECT DISTINCT _id, billingId, createdAt FROM bills WHERE type IN {_TYPES} AND createdAt IS NOT NULL),
+p AS ({_PAIRS}),
+f AS (SELECT p.companyId AS societyId, MIN(d.createdAt) AS first_bill_at FROM d JOIN p USING (billingId) GROUP BY 1)
+SELECT g.societyId, g.golive_date, f.first_bill_at,
+       CAST(date_diff('day', g.golive_date, CAST(timezone('UTC', f.first_bill_at) AS DATE)) AS INTEGER) AS days
+FROM g LEFT JOIN f USING (societyId)
+"""
+
+
+# Reference SQL (DuckDB) for the go-live delay, as a test oracle.
+GOLIVE_TO_FIRST_BILL_SQL = _golive_sql()

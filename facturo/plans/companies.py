@@ -232,3 +232,43 @@ SELECT b._id, s.name, b.raison, b.address.label AS address, b.status
 FROM billings b JOIN societies s ON s._id = lower(b.companyId)
 WHERE b.status = 'unactive' AND regexp_full_match(b.companyId, '[0-9a-fA-F]{24}')
 """
+
+
+def _tariffs_sql() -> str:
+    from facturo.plans.consumption import CONSUMPTION_LEDGER_SQL
+    from facturo.plans.crm import CRM_PORTFOLIO_SQL
+
+    # DuckDB upper-cases 'ß' to 'ẞ' where Unicode full case mapping gives 'SS'.
+    up = "replace(upper({}), 'ẞ', 'SS')"
+    return f"""
+WITH led AS ({CONSUMPTION_LEDGER_SQL}),
+crm AS ({CRM_PORTFOLIO_SQL}),
+co AS (
+  SELECT _id AS societyId,
+         COALESCE({up.format("replace(name, '+Simple', 'Plus Simple')")}, '') AS societyName,
+         COALESCE(settings.hotel.SAB, '') AS hotel,
+         COALESCE(array_to_string(list_filter(list_transform(settings.flight.sabre, lambda x: x.vendor),
+                                              lambda v: v IS NOT NULL), ', '), '') AS flights,
+         COALESCE(array_to_string(list_transform(map_entries(corporateCodes),
+                                                 lambda e: e.key || ': ' || COALESCE(e.value, 'None')), ', '), '') AS corporateCodes,
+         CASE WHEN fullVoucher THEN 'Plein Credit' WHEN NOT fullVoucher THEN 'False' ELSE '-' END AS "full",
+         COALESCE(list_transform(list_filter(settings.flight.sabre, lambda x: x.type = 'FareCode'),
+                                 lambda x: x.value)[1], '') AS fareCodeValue
+  FROM societies
+  WHERE status = 0 AND NOT COALESCE(regexp_matches(name, 'newrest', 'i'), false)
+)
+SELECT co.societyId, co.societyName, co.hotel, co.flights, co.corporateCodes, co."full", co.fareCodeValue,
+       l.raison, l.year_month, l.month, l.year, l.billingId, l."range", l.totalAmount, l."count", l.month_labels,
+       c.societyName_y, COALESCE(c.company_status, '-') AS company_status, c.company_golive, c.signature,
+       c.fin_contrat, c.awarde, c.account, c.churn
+FROM co
+LEFT JOIN (SELECT companyId AS societyId, {up.format("societyName")} AS societyName, raison, year_month, month, year,
+                  billingId, "range", totalAmount, "count", month_labels FROM led) l
+  ON l.societyId = co.societyId AND l.societyName = co.societyName
+LEFT JOIN (SELECT societyId, {up.format("societyName")} AS societyName_y, company_status, company_golive, signature,
+                  fin_contrat, awarde, account, churn FROM crm) c
+  ON c.societyId = co.societyId
+"""
+
+
+NEGOTIATED_TARIFFS_SQL = _tariffs_sql()

@@ -85,3 +85,21 @@ FROM societies s
 LEFT JOIN (SELECT society._id AS id, list(item_id) AS items FROM society_items
            WHERE society._id IS NOT NULL GROUP BY 1) i ON i.id = s.id
 """
+
+
+def _summaries_sql():
+    from facturo.plans.companies import BILLING_ENTITIES_SQL, COMPANY_BASE_SQL
+
+    payment = f"""
+SELECT societyId, payment, COUNT(*) AS entities, COUNT(mandatId) AS with_mandate
+FROM ({BILLING_ENTITIES_SQL}) e GROUP BY 1, 2
+"""
+    packs = f"""
+SELECT pack_name, COUNT(*) AS companies, CAST(COALESCE(SUM(sub_price), 0) AS DECIMAL(18,2)) AS sub_price_total,
+       COUNT(*) FILTER (WHERE ssoConnect) AS sso_companies, COUNT(*) FILTER (WHERE fullVoucher) AS full_voucher_companies
+FROM ({COMPANY_BASE_SQL}) b GROUP BY 1
+"""
+    return payment, packs
+
+
+PAYMENT_METHOD_SUMMARY_SQL, SUBSCRIPTION_PACK_SUMMARY_SQL = _summaries_sql()

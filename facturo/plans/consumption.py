@@ -260,3 +260,6 @@ def consumption_ledger(history: DataFrame, current: DataFrame) -> DataFrame:
 def consumption_backfill(bills: DataFrame, billings: DataFrame, societies: DataFrame) -> DataFrame:
     """Conformed consumption rebuilt from every bill since the history start."""
     return conformed_consumption(monthly_consumption(bills, billings, societies, since=BACKFILL_START))
+
+# Reference SQL (DuckDB) for the backfill: the conformed regrouping from the history start.
+CONSUMPTION_BACKFILL_SQL = CONFORMED_CONSUMPTION_SQL.replace("2024-10-01 00:00:00+00", "2021-10-01 00:00:00+00")

@@ -114,3 +114,18 @@ SELECT societyName, societyId,
        nullif(CASE WHEN json_valid(a) THEN json_extract_string(a, '$.name') END, '') AS account, churn
 FROM f
 """
+
+
+# Reference SQL (DuckDB) for the raw records and the CRM checks, as test oracles.
+CRM_RECORDS_SQL = """
+SELECT page_id, CAST(generate_subscripts(data, 1) - 1 AS INTEGER) AS position, fetched_at,
+       unnest(data)['id'] AS org_id, unnest(data) AS record
+FROM crm_pages
+"""
+
+CRM_DUPLICATE_COMPANIES_SQL = f"""
+SELECT societyId, COUNT(*) AS organisations,
+       COALESCE(list_sort(list_distinct(list(societyName) FILTER (WHERE societyName IS NOT NULL))), []) AS names
+FROM ({CRM_PORTFOLIO_SQL}) p
+WHERE societyId IS NOT NULL GROUP BY 1 HAVING COUNT(*) >= 2
+"""

@@ -122,3 +122,34 @@ FROM billings
 WHERE companyId IS NULL OR NOT regexp_full_match(companyId, '[0-9a-fA-F]{24}')
    OR lower(companyId) NOT IN (SELECT _id FROM societies)
 """
+
+
+def _coverage_sql() -> str:
+    from facturo.plans.crm import CRM_PORTFOLIO_SQL
+
+    return f"""
+WITH crm AS (SELECT societyId, COUNT(*) AS crm_rows FROM ({CRM_PORTFOLIO_SQL}) p
+             WHERE societyId IS NOT NULL GROUP BY 1),
+base AS (SELECT DISTINCT _id AS societyId FROM societies WHERE status = 0)
+SELECT COALESCE(b.societyId, c.societyId) AS societyId, b.societyId IS NOT NULL AS in_base,
+       COALESCE(c.crm_rows, 0) > 0 AS in_crm, CAST(COALESCE(c.crm_rows, 0) AS BIGINT) AS crm_rows
+FROM base b FULL OUTER JOIN crm c ON b.societyId = c.societyId
+"""
+
+
+def _name_conflicts_sql() -> str:
+    from facturo.plans.reports import ACCOUNT_REPORT_SQL
+
+    # DuckDB upper-cases 'ß' to 'ẞ' where Unicode full case mapping gives 'SS'.
+    norm = "replace(upper(trim({}, ' \t\n\r' || chr(11) || chr(12) || chr(160))), 'ẞ', 'SS')"
+    a, b, c = norm.format("societyName"), norm.format("societyName_y"), norm.format("crm_societyName")
+    return f"""
+SELECT societyId, societyName AS ledger_name, societyName_y AS base_name, crm_societyName AS crm_name, COUNT(*) AS rows
+FROM ({ACCOUNT_REPORT_SQL}) r
+WHERE COALESCE({a} <> {b}, false) OR COALESCE({a} <> {c}, false) OR COALESCE({b} <> {c}, false)
+GROUP BY 1, 2, 3, 4
+"""
+
+
+CRM_BASE_COVERAGE_SQL = _coverage_sql()
+COMPANY_NAME_CONFLICTS_SQL = _name_conflicts_sql()

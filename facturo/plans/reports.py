@@ -141,3 +141,26 @@ SELECT societyName,
             THEN TRY_CAST(regexp_replace({c}, '^\\s+|\\s+$', '', 'g') AS DOUBLE) END AS {c}"""
     for c in WARNING_YEAR_COLUMNS
 ) + "\nFROM warning_report\n"
+
+
+def _account_report_sql() -> str:
+    from facturo.plans.companies import COMPANY_BASE_SQL
+    from facturo.plans.consumption import CONSUMPTION_LEDGER_SQL
+    from facturo.plans.crm import CRM_PORTFOLIO_SQL
+
+    return f"""
+WITH led AS ({CONSUMPTION_LEDGER_SQL}), base AS ({COMPANY_BASE_SQL}), crm AS ({CRM_PORTFOLIO_SQL})
+SELECT l.raison, l.year_month, l.month, l.year, l.billingId, l."range", l.societyName, l.companyId AS societyId,
+       l.totalAmount, l."count", l.month_labels,
+       b.id, b.societyName AS societyName_y, b.status, b.sub_price, b.fceCode, b.createdAt, b.salesName,
+       b.fullVoucher, b.pack_name, b.pack_price, b.bluebizz, b.ssoConnect,
+       c.societyName AS crm_societyName, c.company_status, c.company_golive, c.signature, c.fin_contrat,
+       c.awarde, c.account, c.churn
+FROM led l
+LEFT JOIN base b ON b.societyId = l.companyId
+LEFT JOIN crm c ON c.societyId = l.companyId
+"""
+
+
+# Reference SQL (DuckDB) for the account report, as a test oracle.
+ACCOUNT_REPORT_SQL = _account_report_sql()
