@@ -24,8 +24,23 @@ from facturo.plans import (
     quality,
     reports,
 )
+from facturo.operators.dedupe import keep_last
 from facturo.plans import bills as bills_plans
-from facturo.sources.tables import job_dir, output_root, read_table, stream_path, table_exists, table_path
+from facturo.plans import nightly
+from facturo.sources.delimited import read_delimited, write_delimited
+from facturo.sources.schemas import LEDGER, LEDGER_KEY
+from facturo.streaming import bills_stream
+from facturo.sources.tables import (
+    ensure_checkpoint_dir,
+    job_dir,
+    live_version_path,
+    read_table,
+    replace_table,
+    stream_path,
+    table_exists,
+    table_order,
+    table_path,
+)
 
 
 def _session(spark: SparkSession) -> SparkSession:
@@ -64,32 +79,32 @@ def current_ledger(spark: SparkSession, folder: str) -> DataFrame:
     return consumption.consumption_ledger(history, conformed_consumption(spark, folder))
 
 
-def ledger_path(spark: SparkSession) -> str:
-    return f"{output_root(spark)}/consumption_ledger"
+def ledger_path(spark: SparkSession, folder: str) -> str:
+    return f"{job_dir(spark, 'consumption_ledger', folder)}/ledger"
 
 
 def consumption_ledger(spark: SparkSession, folder: str) -> DataFrame:
     """Upsert the current period over the history and publish the ledger table."""
-    return ledger.write_ledger(current_ledger(spark, folder), ledger_path(spark))
+    return ledger.write_ledger(current_ledger(spark, folder), ledger_path(spark, folder))
 
 
 def consumption_ledger_rerun(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuild and republish the ledger; safe to run again after any interruption."""
-    return ledger.write_ledger(current_ledger(spark, folder), ledger_path(spark))
+    return ledger.write_ledger(current_ledger(spark, folder), ledger_path(spark, folder))
 
 
 def ledger_incremental_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the current period into the fiscal-year-partitioned ledger table in place."""
     history = read_table(_session(spark), folder, "consumption_history", with_order=True)
     return ledger.merge_into_ledger(
-        spark, f"{output_root(spark)}/consumption_ledger_incremental", history, conformed_consumption(spark, folder)
+        spark, f"{job_dir(spark, 'ledger_incremental_upsert', folder)}/ledger", history, conformed_consumption(spark, folder)
     )
 
 
 def consumption_backfill(spark: SparkSession, folder: str) -> DataFrame:
     """Conformed consumption rebuilt from every bill since the history start, written."""
     rebuilt = consumption.consumption_backfill(*_tables(spark, folder, "bills", "billings", "societies"))
-    path = f"{output_root(spark)}/consumption_backfill"
+    path = f"{job_dir(spark, 'consumption_backfill', folder)}/history"
     return ledger.write_ledger(rebuilt, path)
 
 
@@ -140,10 +155,9 @@ def account_report_plan(spark: SparkSession, folder: str, ledger_df: DataFrame |
 
 def account_report(spark: SparkSession, folder: str) -> DataFrame:
     """Ledger rows enriched with company base and CRM attributes, written as a table."""
-    path = f"{output_root(spark)}/account_report"
+    path = f"{job_dir(spark, 'account_report', folder)}/report"
     report = account_report_plan(spark, folder)
-    report.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(report.schema).parquet(replace_table(report, path))
 
 
 def publishable_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -173,8 +187,14 @@ def report_set(spark: SparkSession, folder: str, ledger_df: DataFrame | None = N
 
 
 def publish_reports(spark: SparkSession, folder: str) -> DataFrame:
-    """Publish the five reports, each fully overwritten, and return the cells written."""
-    return reports.publish_reports(spark, report_set(spark, folder), f"{output_root(spark)}/published")
+    """Publish the five reports, each fully overwritten, and return the cells written.
+
+    The ledger feeds two reports, so it is computed once and checkpointed (a
+    reliable copy in the checkpoint folder) instead of being rebuilt per report.
+    """
+    ensure_checkpoint_dir(spark)
+    shared = current_ledger(spark, folder).checkpoint(eager=True)
+    return reports.publish_reports(spark, report_set(spark, folder, shared), f"{job_dir(spark, 'publish_reports', folder)}/published")
 
 
 # --- Bills -------------------------------------------------------------------
@@ -233,13 +253,9 @@ def company_id_validation(spark: SparkSession, folder: str) -> DataFrame:
 
 def bills_validated(spark: SparkSession, folder: str) -> DataFrame:
     """Valid distinct bills; invalid ones are written to the quarantine table with a reason."""
-    from facturo.sources.tables import replace_table
-
     checked = bills_plans.checked_bills(*_tables(spark, folder, "bills"))
-    root = output_root(spark)
+    root = job_dir(spark, "bills_validated", folder)
     replace_table(checked, f"{root}/bills_checked")
-    from facturo.sources.tables import live_version_path
-
     stored = spark.read.parquet(live_version_path(spark, f"{root}/bills_checked"))
     replace_table(bills_plans.quarantined_bills(stored), f"{root}/bills_quarantine")
     return bills_plans.valid_bills(stored)
@@ -311,10 +327,6 @@ def history_key_collisions(spark: SparkSession, folder: str) -> DataFrame:
 
 def history_backfill_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Entity months where the frozen history and the bills disagree."""
-    from facturo.operators.dedupe import keep_last
-    from facturo.sources.schemas import LEDGER_KEY
-    from facturo.sources.tables import table_order
-
     history = read_table(_session(spark), folder, "consumption_history", with_order=True)
     last = keep_last(history, list(LEDGER_KEY), table_order())
     rebuilt = consumption.consumption_backfill(*_tables(spark, folder, "bills", "billings", "societies"))
@@ -442,15 +454,11 @@ def crm_company_name_match(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _stream(spark: SparkSession, folder: str):
-    from facturo.streaming import bills_stream
-
     return bills_stream.bill_stream(_session(spark), stream_path(folder, "bills"))
 
 
 def streaming_monthly_consumption(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly consumption kept current from the bill stream."""
-    from facturo.streaming import bills_stream
-
     base = job_dir(spark, "streaming_monthly_consumption", folder)
     billings, societies = _tables(spark, folder, "billings", "societies")
     return bills_stream.streaming_monthly_consumption(
@@ -460,8 +468,6 @@ def streaming_monthly_consumption(spark: SparkSession, folder: str) -> DataFrame
 
 def streaming_ledger_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """The consumption ledger maintained from the bill stream."""
-    from facturo.streaming import bills_stream
-
     base = job_dir(spark, "streaming_ledger_upsert", folder)
     billings, societies = _tables(spark, folder, "billings", "societies")
     history = read_table(spark, folder, "consumption_history", with_order=True)
@@ -472,8 +478,6 @@ def streaming_ledger_upsert(spark: SparkSession, folder: str) -> DataFrame:
 
 def streaming_bill_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Valid streamed bills, once each; invalid ones go to the quarantine table."""
-    from facturo.streaming import bills_stream
-
     base = job_dir(spark, "streaming_bill_quarantine", folder)
     return bills_stream.streaming_bill_quarantine(
         _stream(spark, folder), f"{base}/valid", f"{base}/quarantine", f"{base}/_checkpoint"
@@ -482,32 +486,23 @@ def streaming_bill_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 
 def streaming_daily_billing(spark: SparkSession, folder: str) -> DataFrame:
     """Daily billed totals per type from the bill stream."""
-    from facturo.streaming import bills_stream
-
     base = job_dir(spark, "streaming_daily_billing", folder)
     return bills_stream.streaming_daily_billing(_stream(spark, folder), f"{base}/table", f"{base}/_checkpoint")
 
 
 def streaming_late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
     """Late bills per arrival day from the bill stream."""
-    from facturo.streaming import bills_stream
-
     base = job_dir(spark, "streaming_late_arrivals", folder)
     return bills_stream.streaming_late_arrivals(_stream(spark, folder), f"{base}/table", f"{base}/_checkpoint")
 
 
 def nightly_account_run(spark: SparkSession, folder: str) -> DataFrame:
     """The scheduled end-to-end run with a status row per step."""
-    from facturo.plans import nightly
-
     return nightly.nightly_account_run(_session(spark), folder, job_dir(spark, "nightly_account_run", folder))
 
 
 def ledger_csv_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     """Export the ledger as ';'-delimited UTF-8 text with a header and read it back by name."""
-    from facturo.sources.delimited import read_delimited, write_delimited
-    from facturo.sources.schemas import LEDGER
-
     path = f"{job_dir(spark, 'ledger_csv_roundtrip', folder)}/ledger_csv"
     write_delimited(current_ledger(spark, folder), path)
     return read_delimited(spark, path, LEDGER)

@@ -50,15 +50,15 @@ def crm_records(pages: DataFrame) -> DataFrame:
 def latest_records(records: DataFrame) -> DataFrame:
     """One record per organisation id: the one from the latest fetch.
 
-    Records without an id are kept as they are. Ties between fetches break on
-    the later page, then the later position, so the choice is deterministic.
+    Records without an id are each kept (they are keyed by their own page and
+    position). Ties between fetches break on the later page, then the later
+    position, so the choice is deterministic. One scan, one shuffle on the id.
     """
-    with_id = records.where(F.col("org_id").isNotNull())
-    w = Window.partitionBy("org_id").orderBy(
-        F.col("fetched_at").desc_nulls_last(), F.col("page_id").desc(), F.col("position").desc()
-    )
-    kept = with_id.withColumn("_rank", F.row_number().over(w)).where("_rank = 1").drop("_rank")
-    return kept.unionByName(records.where(F.col("org_id").isNull()))
+    no_id = F.col("org_id").isNull()
+    w = Window.partitionBy(
+        "org_id", F.when(no_id, F.col("page_id")), F.when(no_id, F.col("position"))
+    ).orderBy(F.col("fetched_at").desc_nulls_last(), F.col("page_id").desc(), F.col("position").desc())
+    return records.withColumn("_rank", F.row_number().over(w)).where("_rank = 1").drop("_rank")
 
 
 def crm_portfolio(pages: DataFrame, fields=CRM_FIELDS, status_labels=STATUS_LABELS) -> DataFrame:
