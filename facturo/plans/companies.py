@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from facturo.functions.arrays import first_match, first_present, join_present, map_to_text
 from facturo.functions.ids import object_id
 from facturo.functions.names import NAME_REPLACEMENTS, clean_company_name
+from facturo.operators.joins import left_join_small_preserved
 
 ACTIVE_STATUS = 0
 
@@ -152,6 +153,8 @@ def negotiated_tariffs(societies: DataFrame, ledger: DataFrame, portfolio: DataF
     Ledger rows match on company id and upper-cased company name together; CRM
     records match on company id. Neither join checks uniqueness, so a company
     gets one row per ledger match and CRM match. A missing CRM status shows '-'.
+    The ledger join is written so that a company with a very large share of the
+    ledger does not end up in a single task.
     """
     companies = tariff_companies(societies)
     ledger_side = ledger.select(
@@ -178,7 +181,8 @@ def negotiated_tariffs(societies: DataFrame, ledger: DataFrame, portfolio: DataF
         "account",
         "churn",
     )
-    joined = companies.join(ledger_side, ["societyId", "societyName"], "left").join(crm_side, "societyId", "left")
+    with_ledger = left_join_small_preserved(companies, ledger_side, ["societyId", "societyName"])
+    joined = with_ledger.join(crm_side, "societyId", "left")
     return joined.select(
         "societyId",
         "societyName",
