@@ -7,7 +7,10 @@ months after its calendar month. Every job here:
   de-duplication state (no watermark: a copy may arrive any time later, and no
   lateness bound may drop a bill), so each document counts once;
 * keeps running totals in Spark's aggregation state and emits, per batch, the
-  full current value of every group the batch touched (update mode);
+  full current value of every group the batch touched (update mode); the
+  consumption jobs keep totals per (billing id, month) and join the touched
+  totals to the entities inside the batch, so raw bills of a hot entity are
+  never funnelled through one join task;
 * merges those rows into a Parquet table partitioned by month with dynamic
   partition overwrite, so a batch rewrites only the months it touched.
 
@@ -80,30 +83,44 @@ def read_merged(spark: SparkSession, path: str, schema) -> DataFrame:
 # --- Monthly consumption ------------------------------------------------------
 
 
-def monthly_consumption_updates(
-    bills: DataFrame,
-    billings: DataFrame,
-    societies: DataFrame,
-    since: dt.datetime = CURRENT_PERIOD_START,
-    types=BILLED_TYPES,
-    replacements=NAME_REPLACEMENTS,
+def billing_month_updates(
+    bills: DataFrame, since: dt.datetime = CURRENT_PERIOD_START, types=BILLED_TYPES
 ) -> DataFrame:
-    """Streaming aggregate of monthly consumption; emits touched groups with full totals."""
+    """Streaming totals per (billing id, month); each batch emits the groups it touched.
+
+    State holds one row per billing id and month (plus the ids seen), so a hot
+    billing entity is pre-aggregated on the map side like any other.
+    """
     docs = (
         bills.where(F.col("type").isin(list(types)) & (F.col("createdAt") >= F.lit(since)))
         .select("_id", "billingId", "createdAt", F.col("price.amount").alias("amount"))
         .dropDuplicates(["_id"])
+        .where(F.col("billingId").isNotNull())
+    )
+    return docs.groupBy("billingId", month_start(F.col("createdAt")).alias("year_month")).agg(
+        money_sum(F.col("amount")).alias("amount"), count_rows().alias("bills")
     )
+
+
+def monthly_rows(updates: DataFrame, billings: DataFrame, societies: DataFrame, replacements=NAME_REPLACEMENTS) -> DataFrame:
+    """Monthly consumption rows for the (billing id, month) totals in ``updates``.
+
+    A monthly row depends only on its own billing id and month, so joining the
+    touched totals to the entities and summing per monthly key gives the full,
+    current value of every touched row — including the fan-out of a billing id
+    shared by two entities.
+    """
     entities = entity_companies(billings, societies).select(
         "billingId",
         "companyId",
         "raison",
         clean_company_name(F.col("companyName"), replacements).alias("societyName"),
     ).where(F.col("societyName").isNotNull() & F.col("raison").isNotNull())
-    joined = docs.join(entities, "billingId", "inner")
-    return joined.groupBy(
-        "societyName", "companyId", "raison", month_start(F.col("createdAt")).alias("year_month"), "billingId"
-    ).agg(money_sum(F.col("amount")).alias("totalAmount"), count_rows().alias("count"))
+    joined = updates.join(entities, "billingId", "inner")
+    grouped = joined.groupBy(*MONTHLY_KEY).agg(
+        money_sum(F.col("amount")).alias("totalAmount"), F.sum("bills").cast("bigint").alias("count")
+    )
+    return finish_monthly(grouped)
 
 
 def finish_monthly(rows: DataFrame, ranges=FISCAL_RANGES) -> DataFrame:
@@ -128,9 +145,9 @@ def streaming_monthly_consumption(
     spark = billings.sparkSession
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        merge_partitions(finish_monthly(batch), table, MONTHLY_KEY, "year_month")
+        merge_partitions(monthly_rows(batch, billings, societies), table, MONTHLY_KEY, "year_month")
 
-    run_until_caught_up(monthly_consumption_updates(bills, billings, societies), on_batch, checkpoint)
+    run_until_caught_up(billing_month_updates(bills), on_batch, checkpoint)
     return _read_monthly(spark, table)
 
 
@@ -170,7 +187,7 @@ def streaming_ledger_upsert(
         seed.write.mode("overwrite").partitionBy("range").parquet(ledger_table)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = finish_monthly(batch)
+        rows = monthly_rows(batch, billings, societies)
         merge_partitions(rows, monthly_table, MONTHLY_KEY, "year_month")
         touched = rows.where(F.col("range").isNotNull()).select("range").distinct()
         monthly = _read_monthly(spark, monthly_table).join(touched, "range", "left_semi")
@@ -191,7 +208,7 @@ def streaming_ledger_upsert(
             .parquet(ledger_table)
         )
 
-    run_until_caught_up(monthly_consumption_updates(bills, billings, societies), on_batch, checkpoint)
+    run_until_caught_up(billing_month_updates(bills), on_batch, checkpoint)
     return read_merged(spark, ledger_table, LEDGER)
 
 
