@@ -22,7 +22,7 @@ from facturo.functions.calendar import (
     month_start,
     open_fiscal_range,
 )
-from facturo.functions.ids import object_id
+from facturo.functions.ids import object_id, strict_object_id
 from facturo.functions.names import NAME_REPLACEMENTS, clean_company_name
 from facturo.operators.aggregate import count_rows, money_sum
 from facturo.operators.dedupe import distinct_documents
@@ -174,6 +174,7 @@ def monthly_consumption(
     ranges=FISCAL_RANGES,
     open_calendar: bool = False,
     replacements=NAME_REPLACEMENTS,
+    strict: bool = False,
 ) -> DataFrame:
     """Billed amount and bill count per entity, company and calendar month.
 
@@ -185,7 +186,10 @@ def monthly_consumption(
     both. Groups with a null company name or legal name are dropped.
 
     ``ranges`` labels the fiscal year (null outside them); ``open_calendar``
-    labels every month with its October fiscal year instead.
+    labels every month with its October fiscal year instead. With ``strict``,
+    a malformed company id on an entity that an eligible bill reaches fails the
+    job (ids that no bill reaches are never checked); by default such entities
+    are dropped, and :func:`facturo.plans.bills.company_id_validation` lists them.
     """
     docs = billed_documents(bills, since=since, types=types, columns=("_id", "billingId", "createdAt", "amount"))
     per_id_month = (
@@ -193,6 +197,8 @@ def monthly_consumption(
         .groupBy("billingId", month_start(F.col("createdAt")).alias("year_month"))
         .agg(money_sum(F.col("amount")).alias("amount"), count_rows().alias("bills"))
     )
+    if strict:
+        check_company_ids(billings, per_id_month.select("billingId").distinct())
     reached = per_id_month.join(entity_companies(billings, societies), "billingId", "inner")
     named = reached.select(
         clean_company_name(F.col("companyName"), replacements).alias("societyName"),
@@ -221,6 +227,16 @@ def monthly_consumption(
     )
 
 
+def check_company_ids(billings: DataFrame, billing_ids: DataFrame) -> None:
+    """Fail when an entity reached by one of ``billing_ids`` has a malformed company id.
+
+    Only reached entities are checked, so malformed ids that no bill uses never
+    stop a run. This runs one small job (a count over the reached entities).
+    """
+    reached = billings.select(F.col("id").alias("billingId"), "companyId").join(billing_ids, "billingId", "left_semi")
+    reached.select(F.count(strict_object_id(F.col("companyId")))).collect()
+
+
 def conformed_consumption(monthly: DataFrame) -> DataFrame:
     """Regroup monthly rows per (raison, month, billing id, fiscal year).
 

@@ -27,9 +27,17 @@ def write_delimited(df: DataFrame, path: str, sep: str = ";") -> None:
     df.write.mode("overwrite").options(sep=sep, dateFormat="yyyy-MM-dd", **_TEXT_OPTIONS).csv(path)
 
 
-def read_delimited(spark: SparkSession, path: str, schema: StructType, sep: str = ";") -> DataFrame:
+# Cell values that hand-kept sheets and exported text use for a missing value.
+MISSING_TOKENS = ("None", "nan", "NaN", "NA", "N/A", "null", "NULL", "")
+
+
+def read_delimited(
+    spark: SparkSession, path: str, schema: StructType, sep: str = ";", null_tokens=()
+) -> DataFrame:
     """Read delimited text by header name and cast each column to ``schema``.
 
+    Cells exactly equal to one of ``null_tokens`` read as null before casting
+    (pass :data:`MISSING_TOKENS` for files written by spreadsheet tools).
     Records may span lines (quoted line breaks), so each file is read by one
     task; writers produce one file per task, which keeps reads parallel.
     """
@@ -37,6 +45,8 @@ def read_delimited(spark: SparkSession, path: str, schema: StructType, sep: str
     present = set(raw.columns)
     cols = []
     for field in schema.fields:
-        c = F.col(f"`{field.name}`") if field.name in present else F.lit(None)
-        cols.append(c.cast(field.dataType).alias(field.name))
+        c = F.col(f"`{field.name}`") if field.name in present else F.lit(None).cast("string")
+        if null_tokens:
+            c = F.when(~c.isin(list(null_tokens)), c)
+        cols.append(c.try_cast(field.dataType).alias(field.name))
     return raw.select(*cols)

@@ -53,3 +53,42 @@ def test_object_id_and_fiscal_labels(spark):
         (None, None, "2025-2026", "01-octobre"),
         (None, None, "2020-2021", "12-septembre"),
     ]
+
+
+def test_strict_mode_fails_on_reached_malformed_ids(spark, mid_dir):
+    import pytest
+
+    from facturo.plans.bills import company_id_validation
+    from facturo.plans.consumption import monthly_consumption
+    from facturo.sources.tables import read_table
+
+    bills, billings, societies = [read_table(spark, mid_dir, n) for n in ("bills", "billings", "societies")]
+    blockers = company_id_validation(bills, billings).count()
+    if blockers:
+        with pytest.raises(Exception):
+            monthly_consumption(bills, billings, societies, strict=True).count()
+    clean = billings.where(F.col("companyId").isNull() | F.col("companyId").rlike(r"^[0-9a-fA-F]{24}\z"))
+    assert monthly_consumption(bills, clean, societies, strict=True).count() > 0
+
+
+def test_null_tokens_and_saved_responses(spark, scratch_dir):
+    import json
+    import os
+
+    from facturo.plans.crm import crm_portfolio
+    from facturo.sources.crm_json import read_crm_responses
+    from facturo.sources.delimited import MISSING_TOKENS, read_delimited
+
+    # Made-up sheet cells with missing-value tokens.
+    with open(os.path.join(scratch_dir, "sheet.csv"), "w", encoding="utf-8") as f:
+        f.write("name,amount\nA,12.5\nB,nan\nC,None\nD,\n")
+    sheet = read_delimited(spark, os.path.join(scratch_dir, "sheet.csv"), spark.createDataFrame([], "name string, amount double").schema, sep=",", null_tokens=MISSING_TOKENS)
+    assert {r.name: r.amount for r in sheet.collect()} == {"A": 12.5, "B": None, "C": None, "D": None}
+    # Two made-up saved responses repeating one organisation.
+    os.makedirs(os.path.join(scratch_dir, "responses"))
+    for i, orgs in enumerate([[{"id": "1", "name": "Org", "cf_status": "746"}], [{"id": "1", "name": "Org", "cf_status": "746"}, {"id": "2", "name": "Other"}]]):
+        with open(os.path.join(scratch_dir, "responses", f"page{i}.json"), "w", encoding="utf-8") as f:
+            json.dump({"success": True, "data": orgs}, f, indent=2)
+    pages = read_crm_responses(spark, os.path.join(scratch_dir, "responses"))
+    portfolio = crm_portfolio(pages)
+    assert sorted((r.societyName, r.company_status) for r in portfolio.collect()) == [("Org", "ACTIF"), ("Other", None)]
