@@ -25,21 +25,6 @@ FULL_VOUCHER_TRUE = "Plein Credit"
 FULL_VOUCHER_FALSE = "False"
 MISSING_MARK = "-"
 
-BASE_COLUMNS = (
-    "societyId",
-    "id",
-    "societyName",
-    "status",
-    "sub_price",
-    "fceCode",
-    "createdAt",
-    "salesName",
-    "fullVoucher",
-    "pack_name",
-    "pack_price",
-    "bluebizz",
-    "ssoConnect",
-)
 
 
 def active_companies(societies: DataFrame) -> DataFrame:

@@ -32,9 +32,6 @@ STATUS_LABELS = {
     "750": "TEST",
 }
 
-PORTFOLIO_COLUMNS = tuple(CRM_FIELDS)
-
-
 def crm_records(pages: DataFrame) -> DataFrame:
     """One row per organisation record of every page, copies included, with its position."""
     exploded = pages.select("page_id", "fetched_at", F.posexplode("data").alias("position", "record"))

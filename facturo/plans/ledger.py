@@ -8,7 +8,6 @@ touches.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from facturo.operators.dedupe import keep_last
 from facturo.operators.upsert import upsert
@@ -72,7 +71,3 @@ def merge_into_ledger(spark: SparkSession, path: str, history: DataFrame, curren
     )
     return read_partitioned_ledger(spark, path)
 
-
-def ledger_with_position(ledger: DataFrame) -> DataFrame:
-    """Add a constant table position so a written ledger can stand in for the history."""
-    return ledger.select("*", F.lit("").alias("_order_file"), F.lit(0).cast("long").alias("_order_row"))
