@@ -26,7 +26,6 @@ FULL_VOUCHER_FALSE = "False"
 MISSING_MARK = "-"
 
 
-
 def active_companies(societies: DataFrame) -> DataFrame:
     return societies.where(F.col("status") == ACTIVE_STATUS)
 
