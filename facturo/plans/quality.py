@@ -153,3 +153,18 @@ GROUP BY 1, 2, 3, 4
 
 CRM_BASE_COVERAGE_SQL = _coverage_sql()
 COMPANY_NAME_CONFLICTS_SQL = _name_conflicts_sql()
+
+ENTITY_RECONCILIATION_SQL = """
+WITH e AS (SELECT s._id AS holder, x._id AS eid, x.raison FROM societies s CROSS JOIN UNNEST(s.billings) AS t(x)
+           WHERE x._id IS NOT NULL),
+agg AS (SELECT eid, COUNT(*) AS embedded_count, MIN(holder) AS embedded_company FROM e GROUP BY 1),
+er AS (SELECT a.eid, a.embedded_count, a.embedded_company,
+              CASE WHEN bool_or(e.raison IS NULL) THEN NULL ELSE MIN(e.raison) END AS embedded_raison
+       FROM agg a JOIN e ON e.eid = a.eid AND e.holder = a.embedded_company GROUP BY 1, 2, 3),
+c AS (SELECT _id, CASE WHEN regexp_full_match(companyId, '[0-9a-fA-F]{24}') THEN lower(companyId) ELSE companyId END
+                  AS collection_company, raison AS collection_raison FROM billings)
+SELECT COALESCE(c._id, er.eid) AS _id, c._id IS NOT NULL AS in_collection,
+       CAST(COALESCE(er.embedded_count, 0) AS BIGINT) AS embedded_count, er.embedded_company, c.collection_company,
+       c.collection_company = er.embedded_company AS company_match, c.collection_raison = er.embedded_raison AS raison_match
+FROM c FULL OUTER JOIN er ON c._id = er.eid
+"""
