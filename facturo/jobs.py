@@ -127,9 +127,14 @@ def crm_records(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def negotiated_tariffs(spark: SparkSession, folder: str) -> DataFrame:
-    """Fare settings of active companies with their ledger rows and CRM record."""
+    """Fare settings of active companies with their ledger rows and CRM record.
+
+    The ledger is read twice by the tariff join, so it is checkpointed once.
+    """
     (societies,) = _tables(spark, folder, "societies")
-    return companies.negotiated_tariffs(societies, current_ledger(spark, folder), crm_portfolio(spark, folder))
+    ensure_checkpoint_dir(spark)
+    ledger_df = current_ledger(spark, folder).checkpoint(eager=True)
+    return companies.negotiated_tariffs(societies, ledger_df, crm_portfolio(spark, folder))
 
 
 def billing_entities(spark: SparkSession, folder: str) -> DataFrame:

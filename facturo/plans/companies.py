@@ -138,7 +138,8 @@ def negotiated_tariffs(societies: DataFrame, ledger: DataFrame, portfolio: DataF
     records match on company id. Neither join checks uniqueness, so a company
     gets one row per ledger match and CRM match. A missing CRM status shows '-'.
     The ledger join is written so that a company with a very large share of the
-    ledger does not end up in a single task.
+    ledger does not end up in a single task; it reads ``ledger`` twice, so pass
+    a written or checkpointed ledger rather than a long lazy plan.
     """
     companies = tariff_companies(societies)
     ledger_side = ledger.select(
