@@ -31,7 +31,7 @@ from facturo.sources.delimited import read_delimited, write_delimited
 from facturo.sources.schemas import LEDGER, LEDGER_KEY
 from facturo.streaming import bills_stream
 from facturo.sources.tables import (
-    ensure_checkpoint_dir,
+    reliable_copy,
     job_dir,
     live_version_path,
     read_table,
@@ -132,8 +132,7 @@ def negotiated_tariffs(spark: SparkSession, folder: str) -> DataFrame:
     The ledger is read twice by the tariff join, so it is checkpointed once.
     """
     (societies,) = _tables(spark, folder, "societies")
-    ensure_checkpoint_dir(spark)
-    ledger_df = current_ledger(spark, folder).checkpoint(eager=True)
+    ledger_df = reliable_copy(current_ledger(spark, folder))
     return companies.negotiated_tariffs(societies, ledger_df, crm_portfolio(spark, folder))
 
 
@@ -197,8 +196,7 @@ def publish_reports(spark: SparkSession, folder: str) -> DataFrame:
     The ledger feeds two reports, so it is computed once and checkpointed (a
     reliable copy in the checkpoint folder) instead of being rebuilt per report.
     """
-    ensure_checkpoint_dir(spark)
-    shared = current_ledger(spark, folder).checkpoint(eager=True)
+    shared = reliable_copy(current_ledger(spark, folder))
     return reports.publish_reports(spark, report_set(spark, folder, shared), f"{job_dir(spark, 'publish_reports', folder)}/published")
 
 

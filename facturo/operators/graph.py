@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from facturo.sources.tables import ensure_checkpoint_dir
+from facturo.sources.tables import reliable_copy
 
 
 def connected_components(links: DataFrame, max_iterations: int = 100) -> DataFrame:
@@ -24,11 +24,10 @@ def connected_components(links: DataFrame, max_iterations: int = 100) -> DataFra
     Returns ``node``, ``component`` (smallest node of its component) for every
     node that appears in ``links``.
     """
-    spark = links.sparkSession
-    ensure_checkpoint_dir(spark)
-    edges = links.select("node", "token").where(F.col("node").isNotNull() & F.col("token").isNotNull()).distinct()
-    edges = edges.checkpoint(eager=True)
-    labels = edges.select("node").distinct().withColumn("component", F.col("node")).checkpoint(eager=True)
+    edges = reliable_copy(
+        links.select("node", "token").where(F.col("node").isNotNull() & F.col("token").isNotNull()).distinct()
+    )
+    labels = reliable_copy(edges.select("node").distinct().withColumn("component", F.col("node")))
     for _ in range(max_iterations):
         token_labels = edges.join(labels, "node").groupBy("token").agg(F.min("component").alias("token_label"))
         offered = edges.join(token_labels, "token").groupBy("node").agg(F.min("token_label").alias("offered"))
@@ -37,7 +36,7 @@ def connected_components(links: DataFrame, max_iterations: int = 100) -> DataFra
             F.least("component", F.coalesce("offered", "component")).alias("new_component"),
             F.col("component").alias("old_component"),
         )
-        updated = updated.checkpoint(eager=True)
+        updated = reliable_copy(updated)
         changed = updated.where(F.col("new_component") != F.col("old_component")).limit(1).count()
         labels = updated.select("node", F.col("new_component").alias("component"))
         if changed == 0:

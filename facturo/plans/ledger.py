@@ -13,7 +13,7 @@ from facturo.operators.dedupe import keep_last
 from facturo.operators.upsert import upsert
 from facturo.sources.schemas import LEDGER, LEDGER_COLUMNS, LEDGER_KEY
 from facturo.sources.tables import (
-    ensure_checkpoint_dir,
+    reliable_copy,
     read_replaced_table,
     replace_table,
     table_exists,
@@ -61,8 +61,7 @@ def merge_into_ledger(spark: SparkSession, path: str, history: DataFrame, curren
     affected = stored.join(touched, PARTITION, "left_semi")
     merged = upsert(affected, cur, LEDGER_KEY, columns=LEDGER_COLUMNS)
     # Materialise before overwriting the partitions the merge was read from.
-    ensure_checkpoint_dir(spark)
-    merged = merged.checkpoint(eager=True)
+    merged = reliable_copy(merged)
     (
         merged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

@@ -92,6 +92,22 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir()
 
 
+def reliable_copy(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` once into the checkpoint folder and return it with its lineage cut.
+
+    The rows are computed once (kept while the checkpoint is written, then
+    released), and the copy lives in the shared checkpoint folder, so a lost
+    executor never forces the upstream plan to run again.
+    """
+    from pyspark import StorageLevel
+
+    ensure_checkpoint_dir(df.sparkSession)
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    copy = kept.checkpoint(eager=True)
+    kept.unpersist()
+    return copy
+
+
 # --- Atomic replacement ---------------------------------------------------
 #
 # A replaced table is a folder of immutable versions plus a one-line pointer to

@@ -34,7 +34,7 @@ from facturo.plans.consumption import BILLED_TYPES, MONTHLY_COLUMNS, MONTHLY_KEY
 from facturo.functions.names import NAME_REPLACEMENTS, clean_company_name
 from facturo.operators.dedupe import keep_last
 from facturo.sources.schemas import BILLS, LEDGER, LEDGER_COLUMNS, LEDGER_KEY
-from facturo.sources.tables import ORDER_COLUMNS, ensure_checkpoint_dir, table_exists, table_order
+from facturo.sources.tables import ORDER_COLUMNS, reliable_copy, table_exists, table_order
 
 
 def bill_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -60,14 +60,13 @@ def run_until_caught_up(stream: DataFrame, on_batch, checkpoint: str, output_mod
 def merge_partitions(updates: DataFrame, path: str, key, partition: str) -> None:
     """Replace rows of ``path`` that share a key with ``updates``, rewriting only touched partitions."""
     spark = updates.sparkSession
-    ensure_checkpoint_dir(spark)
-    fresh = updates.checkpoint(eager=True)
+    fresh = reliable_copy(updates)
     merged = fresh
     if table_exists(spark, path):
         stored = spark.read.schema(fresh.schema).parquet(path).select(*fresh.columns)
         touched = fresh.select(partition).distinct()
         kept = stored.join(touched, partition, "left_semi").join(fresh.select(*key), list(key), "left_anti")
-        merged = kept.unionByName(fresh).checkpoint(eager=True)
+        merged = reliable_copy(kept.unionByName(fresh))
     (
         merged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -199,8 +198,7 @@ def streaming_ledger_upsert(
             history_order=list(ORDER_COLUMNS),
             columns=LEDGER_COLUMNS,
         )
-        ensure_checkpoint_dir(spark)
-        rebuilt = rebuilt.checkpoint(eager=True)
+        rebuilt = reliable_copy(rebuilt)
         (
             rebuilt.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")

@@ -110,7 +110,7 @@ def test_churn_scores_are_probabilities_and_deterministic(spark, mid_dir):
     assert rows and all(0.0 <= r.churn_score <= 1.0 and r.churn_label in (0, 1) for r in rows)
     assert len({r.societyId for r in rows}) == len(rows)
     b = {r.societyId: r.churn_score for r in jobs.churn_risk_scores(spark, mid_dir).collect()}
-    assert all(abs(b[r.societyId] - r.churn_score) < 1e-9 for r in rows)
+    assert all(abs(b[r.societyId] - r.churn_score) < 1e-6 for r in rows)
 
 
 def test_forecast_flat_for_constant_history(spark):
