@@ -144,3 +144,47 @@ def test_validation_reasons_on_made_up_rows(spark):
     reasons = {r._id: r.reason for r in checked.collect()}
     assert reasons == {ok: None, "xyz": "bad_id", "b" * 24: "null_billing", "c" * 24: "bad_type",
                        "d" * 24: "null_created", "e" * 24: "null_amount"}
+
+
+def test_churn_model_held_out_accuracy_on_made_up_signal(spark):
+    from pyspark.ml.evaluation import BinaryClassificationEvaluator
+
+    from facturo.plans.models import FEATURES, fit_churn_model
+
+    # Made-up companies whose churn depends on months since their last bill.
+    rows = []
+    for i in range(600):
+        idle = float((i * 7919) % 24)
+        rows.append((f"c{i:04d}", 1.0 if idle > 12 else 0.0, idle, float(i % 5)))
+    df = spark.createDataFrame(rows, "societyId string, churn_label double, f_months_since_last double, f_entities double")
+    for name in FEATURES:
+        if name not in df.columns:
+            df = df.withColumn(name, F.lit(1.0) + F.lit(0.0) * F.col("f_entities"))
+    train = df.where(F.substring("societyId", -1, 1).isin("0", "1", "2", "3", "4", "5", "6"))
+    test = df.join(train.select("societyId"), "societyId", "left_anti")
+    model = fit_churn_model(train)
+    auc = BinaryClassificationEvaluator(labelCol="churn_label", rawPredictionCol="rawPrediction").evaluate(model.transform(test))
+    assert auc > 0.95
+
+
+def test_name_match_finds_renamed_company(spark):
+    from facturo.plans.models import crm_company_name_match
+
+    # Made-up CRM records without company id, and made-up companies.
+    records = spark.createDataFrame(
+        [("1", {"id": "1", "name": "Varnelo Santé Group (ex)"}), ("2", {"id": "2", "name": "Unrelated Name Ltd"})],
+        "org_id string, record map<string,string>",
+    )
+    societies = spark.createDataFrame(
+        [("a" * 24, "VARNELO SANTÉ GROUP"), ("b" * 24, "Kaaxsha Voyages Inc."), ("c" * 24, None)], "_id string, name string"
+    )
+    out = {(r.org_id, r.societyId): r.similarity for r in crm_company_name_match(records, societies).collect()}
+    assert out.get(("1", "a" * 24)) == 1.0
+    assert not any(k[0] == "2" for k in out)
+
+
+def test_segments_cover_every_active_company(spark, mid_dir):
+    seg = jobs.company_segments(spark, mid_dir)
+    active = read_table(spark, mid_dir, "societies").where("status = 0").count()
+    assert seg.count() == active
+    assert seg.select("segment").distinct().count() <= 4
