@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 _RANK = "_keep_rank"
 
@@ -20,11 +21,34 @@ def distinct_documents(df: DataFrame) -> DataFrame:
     return df.distinct()
 
 
+def _orderable(dtype: T.DataType) -> bool:
+    if isinstance(dtype, T.MapType):
+        return False
+    if isinstance(dtype, T.ArrayType):
+        return _orderable(dtype.elementType)
+    if isinstance(dtype, T.StructType):
+        return all(_orderable(f.dataType) for f in dtype.fields)
+    return True
+
+
 def keep_last(df: DataFrame, keys, order: list[Column]) -> DataFrame:
     """Keep, per key, the row that sorts last by ``order``; null keys compare equal.
 
-    ``row_number() == 1`` over a descending order lets Spark trim each partition
-    to one row per key before the shuffle (window group limit).
+    Written as one aggregate per key — ``max(struct(order..., row...))`` — a
+    hash-partitioned aggregation with a map-side partial step, so a key held by
+    many rows is reduced in every task before the shuffle and no task ever
+    sorts a whole key group. Nulls in ``order`` sort first (lowest). Rows tied
+    on ``order`` resolve on their remaining values, so the result is
+    deterministic; when a column cannot be ordered (a map), ``max_by`` on the
+    order alone is used, and ``order`` should then be unique per key.
     """
-    w = Window.partitionBy(*keys).orderBy(*[o.desc_nulls_first() for o in order])
-    return df.withColumn(_RANK, F.row_number().over(w)).where(F.col(_RANK) == 1).drop(_RANK)
+    keys = list(keys)
+    payload = [c for c in df.columns if c not in keys]
+    order_struct = [o.alias(f"_order{i}") for i, o in enumerate(order)]
+    row = [F.col(f"`{c}`").alias(c) for c in payload]
+    if all(_orderable(df.schema[c].dataType) for c in payload):
+        winner = F.max(F.struct(*order_struct, *row))
+    else:
+        winner = F.max_by(F.struct(*row), F.struct(*order_struct))
+    kept = df.groupBy(*keys).agg(winner.alias(_RANK))
+    return kept.select(*keys, *[F.col(_RANK)[c].alias(c) for c in payload]).select(*df.columns)

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from facturo.functions.names import blank_to_null
+from facturo.operators.dedupe import keep_last
 
 # CRM custom fields and the report column each one feeds.
 CRM_FIELDS = {
@@ -49,13 +50,16 @@ def latest_records(records: DataFrame) -> DataFrame:
 
     Records without an id are each kept (they are keyed by their own page and
     position). Ties between fetches break on the later page, then the later
-    position, so the choice is deterministic. One scan, one shuffle on the id.
+    position, so the choice is deterministic. One aggregate keyed on the id.
     """
     no_id = F.col("org_id").isNull()
-    w = Window.partitionBy(
-        "org_id", F.when(no_id, F.col("page_id")), F.when(no_id, F.col("position"))
-    ).orderBy(F.col("fetched_at").desc_nulls_last(), F.col("page_id").desc(), F.col("position").desc())
-    return records.withColumn("_rank", F.row_number().over(w)).where("_rank = 1").drop("_rank")
+    keyed = records.withColumns(
+        {"_key_page": F.when(no_id, F.col("page_id")), "_key_position": F.when(no_id, F.col("position"))}
+    )
+    kept = keep_last(
+        keyed, ["org_id", "_key_page", "_key_position"], [F.col("fetched_at"), F.col("page_id"), F.col("position")]
+    )
+    return kept.select(*records.columns)
 
 
 def crm_portfolio(pages: DataFrame, fields=CRM_FIELDS, status_labels=STATUS_LABELS) -> DataFrame:
