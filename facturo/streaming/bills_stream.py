@@ -299,3 +299,21 @@ def streaming_late_arrivals(bills: DataFrame, table: str, checkpoint: str, late_
     if not table_exists(spark, table):
         return spark.createDataFrame([], updates.schema)
     return spark.read.parquet(table).select("arrival_day", "late_bills", "oldest_created_at", "amount")
+
+
+# Reference SQL (DuckDB) for the final state of the daily and late-arrival streams, as test oracles.
+STREAMING_DAILY_BILLING_SQL = """
+WITH d AS (SELECT DISTINCT _id, type, createdAt, price.amount AS amount FROM bills
+           WHERE type IN ('receipt', 'credit', 'unitary') AND createdAt IS NOT NULL)
+SELECT CAST(timezone('UTC', createdAt) AS DATE) AS day, type, COUNT(*) AS bills,
+       CAST(COALESCE(SUM(amount), 0) AS DECIMAL(18,2)) AS amount
+FROM d GROUP BY 1, 2
+"""
+
+STREAMING_LATE_ARRIVALS_SQL = """
+WITH d AS (SELECT DISTINCT _id, createdAt, updatedAt, price.amount AS amount FROM bills WHERE createdAt IS NOT NULL)
+SELECT CAST(timezone('UTC', updatedAt) AS DATE) AS arrival_day, COUNT(*) AS late_bills,
+       MIN(createdAt) AS oldest_created_at, CAST(COALESCE(SUM(amount), 0) AS DECIMAL(18,2)) AS amount
+FROM d WHERE epoch_us(updatedAt) - epoch_us(createdAt) > CAST(2592000000000 AS BIGINT)
+GROUP BY 1
+"""

@@ -145,3 +145,32 @@ def test_ledger_csv_roundtrip_job(spark, mid_dir):
     expected = jobs.current_ledger(spark, mid_dir)
     blanked = expected.select([F.when(F.col(c) == "", None).otherwise(F.col(c)).alias(c) if t == "string" else F.col(c) for c, t in expected.dtypes])
     assert _same_rows(back, blanked)
+
+
+def test_publishable_rendering_matches_python_rendering(spark, odd_dir):
+    import datetime as dt
+    import decimal
+
+    report = jobs.account_report_plan(spark, odd_dir)
+    flat = reports.publishable_report(report)
+
+    def render(v, name):
+        if name in ("totalAmount", "sub_price"):
+            return None if v is None else float(v)
+        if v is None:
+            return ""
+        if isinstance(v, bool):
+            return "True" if v else "False"
+        if isinstance(v, decimal.Decimal):
+            return f"{v:.2f}"
+        if isinstance(v, dt.datetime):
+            return v.strftime("%Y-%m-%d %H:%M:%S") + (f".{v.microsecond:06d}".rstrip("0") if v.microsecond else "")
+        if isinstance(v, dt.date):
+            return v.isoformat()
+        return str(v)
+
+    keep = [c for c in report.columns if not c.endswith(("_x", "_y"))]
+    expected = sorted((tuple(render(r[c], c) for c in keep) for r in report.collect()), key=repr)
+    actual = sorted((tuple(r) for r in flat.collect()), key=repr)
+    assert flat.columns == keep
+    assert actual == expected
