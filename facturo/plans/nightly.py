@@ -55,6 +55,8 @@ def nightly_account_run(spark: SparkSession, folder: str, out: str) -> DataFrame
     def table(name: str) -> DataFrame:
         # Scanned on first use, inside the step that needs it, so a missing
         # input fails that step (and its dependents) rather than the whole run.
+        # Each table's file listing is taken once, so every step sees the same
+        # snapshot even if new files land in the folder during the run.
         if name not in scans:
             scans[name] = read_table(spark, folder, name, with_order=name == "consumption_history")
         return scans[name]
@@ -92,7 +94,7 @@ def nightly_account_run(spark: SparkSession, folder: str, out: str) -> DataFrame
             {
                 "conso_updated": results["account_report"],
                 "tarif_nego": results["negotiated_tariffs"],
-                "warning": reports.warning_report_clean(read_table(spark, folder, "warning_report"))
+                "warning": reports.warning_report_clean(table("warning_report"))
                 if warning_exists
                 else None,
                 "entities": results["billing_entities"],
