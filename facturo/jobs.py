@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from facturo.operators.dedupe import keep_last
 from facturo.plans import (
     clusters,
     companies,
@@ -21,26 +22,25 @@ from facturo.plans import (
     ledger,
     ledger_analytics,
     models,
+    nightly,
     quality,
     reports,
 )
-from facturo.operators.dedupe import keep_last
 from facturo.plans import bills as bills_plans
-from facturo.plans import nightly
 from facturo.sources.delimited import read_delimited, write_delimited
 from facturo.sources.schemas import LEDGER, LEDGER_KEY
-from facturo.streaming import bills_stream
 from facturo.sources.tables import (
-    reliable_copy,
     job_dir,
     live_version_path,
     read_table,
+    reliable_copy,
     replace_table,
     stream_path,
     table_exists,
     table_order,
     table_path,
 )
+from facturo.streaming import bills_stream
 
 
 def _session(spark: SparkSession) -> SparkSession:
@@ -96,9 +96,8 @@ def consumption_ledger_rerun(spark: SparkSession, folder: str) -> DataFrame:
 def ledger_incremental_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the current period into the fiscal-year-partitioned ledger table in place."""
     history = read_table(_session(spark), folder, "consumption_history", with_order=True)
-    return ledger.merge_into_ledger(
-        spark, f"{job_dir(spark, 'ledger_incremental_upsert', folder)}/ledger", history, conformed_consumption(spark, folder)
-    )
+    path = f"{job_dir(spark, 'ledger_incremental_upsert', folder)}/ledger"
+    return ledger.merge_into_ledger(spark, path, history, conformed_consumption(spark, folder))
 
 
 def consumption_backfill(spark: SparkSession, folder: str) -> DataFrame:
@@ -150,6 +149,7 @@ def inactive_entities(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def account_report_plan(spark: SparkSession, folder: str, ledger_df: DataFrame | None = None) -> DataFrame:
+    """The account report as a lazy plan over ``ledger_df`` (default: the upserted ledger)."""
     (societies,) = _tables(spark, folder, "societies")
     led = current_ledger(spark, folder) if ledger_df is None else ledger_df
     return reports.account_report(
@@ -197,7 +197,8 @@ def publish_reports(spark: SparkSession, folder: str) -> DataFrame:
     reliable copy in the checkpoint folder) instead of being rebuilt per report.
     """
     shared = reliable_copy(current_ledger(spark, folder))
-    return reports.publish_reports(spark, report_set(spark, folder, shared), f"{job_dir(spark, 'publish_reports', folder)}/published")
+    root = f"{job_dir(spark, 'publish_reports', folder)}/published"
+    return reports.publish_reports(spark, report_set(spark, folder, shared), root)
 
 
 # --- Bills -------------------------------------------------------------------
