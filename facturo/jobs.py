@@ -510,3 +510,9 @@ def ledger_csv_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     path = f"{job_dir(spark, 'ledger_csv_roundtrip', folder)}/ledger_csv"
     write_delimited(current_ledger(spark, folder), path)
     return read_delimited(spark, path, LEDGER)
+
+
+def fiscal_year_pivot(spark: SparkSession, folder: str) -> DataFrame:
+    """Each company's consumption per fiscal year, side by side."""
+    (societies,) = _tables(spark, folder, "societies")
+    return ledger_analytics.fiscal_year_pivot(current_ledger(spark, folder), societies)

@@ -19,7 +19,7 @@ PLANNED_JOBS = [
     "account_owner_portfolio", "entities_without_company", "entity_reconciliation", "crm_duplicate_companies",
     "crm_base_coverage", "company_name_conflicts", "payment_method_summary", "subscription_pack_summary",
     "corporate_code_inventory", "flight_vendor_usage", "company_items", "consumption_drop_warning",
-    "monthly_consumption_forecast",
+    "monthly_consumption_forecast", "fiscal_year_pivot",
 ]
 
 
