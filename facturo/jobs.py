@@ -457,8 +457,15 @@ def crm_company_name_match(spark: SparkSession, folder: str) -> DataFrame:
 # --- Streaming ----------------------------------------------------------------
 
 
+# Files per micro-batch when catching up on a backlog, so a batch's size (and
+# its state update) stays bounded however many export files have accumulated.
+STREAM_FILES_PER_BATCH = 1000
+
+
 def _stream(spark: SparkSession, folder: str):
-    return bills_stream.bill_stream(_session(spark), stream_path(folder, "bills"))
+    return bills_stream.bill_stream(
+        _session(spark), stream_path(folder, "bills"), max_files_per_trigger=STREAM_FILES_PER_BATCH
+    )
 
 
 def streaming_monthly_consumption(spark: SparkSession, folder: str) -> DataFrame:
