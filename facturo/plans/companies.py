@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from facturo.functions.arrays import first_match, first_present, join_present, map_to_text
 from facturo.functions.ids import object_id
+from facturo.functions.labels import blank_if_null, voucher_label
 from facturo.functions.names import NAME_REPLACEMENTS, clean_company_name
 from facturo.operators.joins import left_join_small_preserved
 
@@ -117,15 +118,12 @@ def tariff_companies(societies: DataFrame, replacements=NAME_REPLACEMENTS) -> Da
     )
     return picked.select(
         F.col("_id").alias("societyId"),
-        F.coalesce(F.upper(clean_company_name(F.col("name"), replacements)), F.lit("")).alias("societyName"),
-        F.coalesce(F.col("settings.hotel.SAB"), F.lit("")).alias("hotel"),
-        F.coalesce(join_present(sabre["vendor"]), F.lit("")).alias("flights"),
-        F.coalesce(map_to_text(F.col("corporateCodes")), F.lit("")).alias("corporateCodes"),
-        F.when(F.col("fullVoucher"), F.lit(FULL_VOUCHER_TRUE))
-        .when(~F.col("fullVoucher"), F.lit(FULL_VOUCHER_FALSE))
-        .otherwise(F.lit(MISSING_MARK))
-        .alias("full"),
-        F.coalesce(first_match(sabre, lambda x: x["type"] == "FareCode", lambda x: x["value"]), F.lit("")).alias(
+        blank_if_null(F.upper(clean_company_name(F.col("name"), replacements))).alias("societyName"),
+        blank_if_null(F.col("settings.hotel.SAB")).alias("hotel"),
+        blank_if_null(join_present(sabre["vendor"])).alias("flights"),
+        blank_if_null(map_to_text(F.col("corporateCodes"))).alias("corporateCodes"),
+        voucher_label(F.col("fullVoucher"), FULL_VOUCHER_TRUE, FULL_VOUCHER_FALSE, MISSING_MARK).alias("full"),
+        blank_if_null(first_match(sabre, lambda x: x["type"] == "FareCode", lambda x: x["value"])).alias(
             "fareCodeValue"
         ),
     )

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from facturo.functions.labels import decode
 from facturo.functions.names import blank_to_null
 from facturo.operators.dedupe import keep_last
 
@@ -74,12 +75,10 @@ def crm_portfolio(pages: DataFrame, fields=CRM_FIELDS, status_labels=STATUS_LABE
     def field(column: str):
         return blank_to_null(F.try_element_at(F.col("record"), F.lit(fields[column])))
 
-    labels = F.create_map(*[x for k, v in status_labels.items() for x in (F.lit(k), F.lit(v))])
-    status = field("company_status")
     return rec.select(
         field("societyName").alias("societyName"),
         field("societyId").alias("societyId"),
-        F.coalesce(F.try_element_at(labels, status), status).alias("company_status"),
+        decode(field("company_status"), status_labels).alias("company_status"),
         F.substring(field("company_golive"), 1, 10).alias("company_golive"),
         field("signature").alias("signature"),
         field("fin_contrat").alias("fin_contrat"),
