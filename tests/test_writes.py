@@ -174,3 +174,17 @@ def test_publishable_rendering_matches_python_rendering(spark, odd_dir):
     actual = sorted((tuple(r) for r in flat.collect()), key=repr)
     assert flat.columns == keep
     assert actual == expected
+
+
+def test_batch_validation_writes_quarantine(spark, odd_dir):
+    from facturo.sources.tables import job_dir
+
+    valid = jobs.bills_validated(spark, odd_dir)
+    quarantine = spark.read.parquet(live_version_path(spark, f"{job_dir(spark, 'bills_validated', odd_dir)}/bills_quarantine"))
+    assert quarantine.columns == ["_id", "reason"]
+    assert quarantine.count() == quarantine.select("_id").distinct().count()
+    assert quarantine.join(valid, "_id").count() == 0
+    distinct_ids = read_table(spark, odd_dir, "bills").select("_id").distinct().count()
+    assert valid.count() + quarantine.count() == distinct_ids
+    reasons = {r.reason for r in quarantine.select("reason").distinct().collect()}
+    assert reasons <= {"bad_id", "null_billing", "bad_type", "null_created", "null_amount"}
