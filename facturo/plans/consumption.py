@@ -279,3 +279,11 @@ def consumption_backfill(bills: DataFrame, billings: DataFrame, societies: DataF
 
 # Reference SQL (DuckDB) for the backfill: the conformed regrouping from the history start.
 CONSUMPTION_BACKFILL_SQL = CONFORMED_CONSUMPTION_SQL.replace("2024-10-01 00:00:00+00", "2021-10-01 00:00:00+00")
+
+# Reference SQL (DuckDB) for the ledger after a delimited-text round trip: empty texts read back as null.
+LEDGER_CSV_ROUNDTRIP_SQL = f"""
+SELECT nullif(raison, '') AS raison, year_month, month, year, nullif(billingId, '') AS billingId,
+       nullif("range", '') AS "range", nullif(societyName, '') AS societyName, nullif(companyId, '') AS companyId,
+       totalAmount, "count", nullif(month_labels, '') AS month_labels
+FROM ({CONSUMPTION_LEDGER_SQL}) l
+"""
