@@ -21,18 +21,30 @@ ORDER_COLUMNS = (ORDER_FILE, ORDER_ROW)
 CURRENT_POINTER = "_CURRENT"
 
 
-def table_path(folder: str, name: str) -> str:
-    return f"{folder.rstrip('/')}/{name}.parquet"
+def table_path(folder: str, name: str, fmt: str = "parquet") -> str:
+    return f"{folder.rstrip('/')}/{name}.{fmt}"
 
 
-def read_table(spark: SparkSession, folder: str, name: str, *, with_order: bool = False) -> DataFrame:
+def read_table(
+    spark: SparkSession, folder: str, name: str, *, with_order: bool = False, fmt: str = "parquet"
+) -> DataFrame:
     """Scan one collection with its declared schema.
 
+    ``fmt`` is ``parquet`` (``<name>.parquet``) or ``json`` for JSON-lines
+    exports (``<name>.json``, one document per line, ISO timestamps); fields
+    absent from a document read as null either way.
+
     ``with_order`` adds the row's position in the table (file path, row index in
     the file) for jobs where the last line of a file wins. The position comes
-    from the Parquet reader itself, so it holds however the scan is split.
+    from the Parquet reader itself, so it holds however the scan is split; it
+    is available for Parquet exports only.
     """
-    df = spark.read.schema(TABLES[name]).parquet(table_path(folder, name))
+    reader = spark.read.schema(TABLES[name])
+    if fmt == "json":
+        if with_order:
+            raise ValueError("row positions are available for Parquet exports only")
+        return reader.option("mode", "PERMISSIVE").json(table_path(folder, name, "json"))
+    df = reader.parquet(table_path(folder, name))
     if with_order:
         df = df.select(
             "*",

@@ -92,3 +92,14 @@ def test_null_tokens_and_saved_responses(spark, scratch_dir):
     pages = read_crm_responses(spark, os.path.join(scratch_dir, "responses"))
     portfolio = crm_portfolio(pages)
     assert sorted((r.societyName, r.company_status) for r in portfolio.collect()) == [("Org", "ACTIF"), ("Other", None)]
+
+
+def test_json_lines_export_reads_like_parquet(spark, small_dir, scratch_dir):
+    from facturo.plans.companies import company_base
+    from facturo.sources.tables import read_table
+
+    societies = read_table(spark, small_dir, "societies")
+    societies.write.option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").json(f"{scratch_dir}/societies.json")
+    from_json = read_table(spark, scratch_dir, "societies", fmt="json")
+    a, b = company_base(societies, ordered=False), company_base(from_json, ordered=False)
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
