@@ -27,12 +27,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from facturo.functions.calendar import CURRENT_PERIOD_START, FISCAL_RANGES, fiscal_range, month_start
+from facturo.functions.names import NAME_REPLACEMENTS, clean_company_name
 from facturo.operators.aggregate import count_rows, money_sum
+from facturo.operators.dedupe import keep_last
 from facturo.operators.upsert import upsert
 from facturo.plans.bills import LATE_SECONDS, validation_reason
-from facturo.plans.consumption import BILLED_TYPES, MONTHLY_COLUMNS, MONTHLY_KEY, conformed_consumption, entity_companies
-from facturo.functions.names import NAME_REPLACEMENTS, clean_company_name
-from facturo.operators.dedupe import keep_last
+from facturo.plans.consumption import (
+    BILLED_TYPES,
+    MONTHLY_COLUMNS,
+    MONTHLY_KEY,
+    conformed_consumption,
+    entity_companies,
+)
 from facturo.sources.schemas import BILLS, LEDGER, LEDGER_COLUMNS, LEDGER_KEY
 from facturo.sources.tables import ORDER_COLUMNS, reliable_copy, table_exists, table_order
 
