@@ -188,3 +188,35 @@ def test_segments_cover_every_active_company(spark, mid_dir):
     active = read_table(spark, mid_dir, "societies").where("status = 0").count()
     assert seg.count() == active
     assert seg.select("segment").distinct().count() <= 4
+
+
+def test_name_match_against_all_pairs(spark, mid_dir):
+    import re
+
+    from facturo.plans.crm import crm_records
+    from facturo.plans.models import crm_company_name_match
+
+    records = crm_records(read_table(spark, mid_dir, "crm_pages"))
+    societies = read_table(spark, mid_dir, "societies")
+    got = {(r.org_id, r.societyId): r.similarity for r in crm_company_name_match(records, societies).collect()}
+
+    def grams(name):
+        n = re.sub(r"\s*\((EX|ANCIEN NOM)\)\s*$", "", name.upper())
+        n = re.sub(r"[^\w]+|_", " ", n).strip()
+        p = f"  {n}  "
+        return {p[i:i + 3] for i in range(len(p) - 2)}
+
+    orgs = {}
+    for r in records.collect():
+        rec = r.record
+        if r.org_id and rec.get("name") and not rec.get("cf_society"):
+            orgs[r.org_id] = grams(rec["name"])
+    comps = {r._id: grams(r.name) for r in societies.where("name is not null").collect()}
+    for (org, company), sim in got.items():
+        a, b = orgs[org], comps[company]
+        assert abs(len(a & b) / len(a | b) - sim) < 1e-3
+        assert sim >= 0.6
+    for org, a in orgs.items():
+        for company, b in comps.items():
+            if len(a & b) / len(a | b) >= 0.9:
+                assert (org, company) in got
