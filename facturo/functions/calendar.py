@@ -61,5 +61,6 @@ def open_fiscal_range(day: Column, start_month: int = FISCAL_START_MONTH) -> Col
 
 
 def fiscal_month_label(month: Column, labels=FISCAL_MONTH_LABELS) -> Column:
+    """Sortable fiscal-month label of a calendar month number (October is 01), null if unknown."""
     mapping = F.create_map(*[x for k, v in labels.items() for x in (F.lit(k), F.lit(v))])
     return F.try_element_at(mapping, month)

@@ -80,6 +80,7 @@ def current_ledger(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ledger_path(spark: SparkSession, folder: str) -> str:
+    """Where the ledger built from the exports in ``folder`` is published."""
     return f"{job_dir(spark, 'consumption_ledger', folder)}/ledger"
 
 

@@ -12,4 +12,5 @@ def money_sum(c: Column) -> Column:
 
 
 def count_rows() -> Column:
+    """Number of rows, whatever their values."""
     return F.count(F.lit(1))

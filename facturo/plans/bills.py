@@ -249,10 +249,12 @@ def checked_bills(bills: DataFrame) -> DataFrame:
 
 
 def valid_bills(checked: DataFrame) -> DataFrame:
+    """Checked bills that passed every rule, without the reason column."""
     return checked.where(F.col("reason").isNull()).drop("reason")
 
 
 def quarantined_bills(checked: DataFrame) -> DataFrame:
+    """Checked bills that failed a rule: id and first failing rule."""
     return checked.where(F.col("reason").isNotNull()).select("_id", "reason")
 
 

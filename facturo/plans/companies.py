@@ -28,6 +28,7 @@ MISSING_MARK = "-"
 
 
 def active_companies(societies: DataFrame) -> DataFrame:
+    """Companies with status 0 (a null status is not active)."""
     return societies.where(F.col("status") == ACTIVE_STATUS)
 
 

@@ -35,10 +35,12 @@ def write_ledger(ledger: DataFrame, path: str) -> DataFrame:
 
 
 def read_ledger(spark: SparkSession, path: str) -> DataFrame:
+    """The live version of a ledger published with :func:`write_ledger`."""
     return read_replaced_table(spark, path, LEDGER)
 
 
 def read_partitioned_ledger(spark: SparkSession, path: str) -> DataFrame:
+    """A ledger stored in place, partitioned by fiscal year, in ledger column order."""
     return spark.read.schema(LEDGER).parquet(path).select(*LEDGER_COLUMNS)
 
 

@@ -22,6 +22,7 @@ CURRENT_POINTER = "_CURRENT"
 
 
 def table_path(folder: str, name: str, fmt: str = "parquet") -> str:
+    """Path of one collection export in ``folder``."""
     return f"{folder.rstrip('/')}/{name}.{fmt}"
 
 
@@ -55,6 +56,7 @@ def read_table(
 
 
 def table_order() -> list[Column]:
+    """Columns giving a row's position in its table, added by ``read_table(..., with_order=True)``."""
     return [F.col(ORDER_FILE), F.col(ORDER_ROW)]
 
 
@@ -76,6 +78,7 @@ def job_dir(spark: SparkSession, job: str, folder: str) -> str:
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on the file system it names."""
     fs_path = _hadoop_path(spark, path)
     return fs_path.getFileSystem(_hadoop_conf(spark)).exists(fs_path)
 
@@ -189,6 +192,7 @@ def _newest_complete_version(spark: SparkSession, path: str) -> str | None:
 
 
 def live_version_path(spark: SparkSession, path: str) -> str | None:
+    """Folder of the live version of a replaced table, or None when none was published."""
     version = _read_pointer(spark, path) or _newest_complete_version(spark, path)
     return None if version is None else f"{path}/{version}"
 

@@ -82,6 +82,7 @@ def merge_partitions(updates: DataFrame, path: str, key, partition: str) -> None
 
 
 def read_merged(spark: SparkSession, path: str, schema) -> DataFrame:
+    """A table maintained by :func:`merge_partitions`, in ``schema`` column order."""
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
@@ -129,6 +130,7 @@ def monthly_rows(updates: DataFrame, billings: DataFrame, societies: DataFrame,
 
 
 def finish_monthly(rows: DataFrame, ranges=FISCAL_RANGES) -> DataFrame:
+    """Monthly consumption columns in order: month and year from year_month, and the fiscal year."""
     return rows.select(
         "societyName",
         "companyId",
@@ -255,6 +257,7 @@ def streaming_bill_quarantine(bills: DataFrame, valid_table: str, quarantine_tab
 
 
 def read_quarantine(spark: SparkSession, quarantine_table: str) -> DataFrame:
+    """Quarantined bill ids and reasons written by :func:`streaming_bill_quarantine`."""
     return spark.read.parquet(quarantine_table).select("_id", "reason")
 
 
