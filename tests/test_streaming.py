@@ -90,3 +90,26 @@ def test_late_arrivals_stream(spark, mid_dir):
     result = jobs.streaming_late_arrivals(spark, mid_dir)
     assert result.count() > 0
     assert result.where("late_bills <= 0").count() == 0
+
+
+def test_replayed_batch_changes_nothing(spark, mid_dir, scratch_dir):
+    incoming = f"{scratch_dir}/incoming"
+    _split_bills(mid_dir, incoming, 3)
+    billings, societies = read_table(spark, mid_dir, "billings"), read_table(spark, mid_dir, "societies")
+    history = read_table(spark, mid_dir, "consumption_history", with_order=True)
+    ck, monthly, ledger_table = f"{scratch_dir}/ck", f"{scratch_dir}/m", f"{scratch_dir}/l"
+
+    def run():
+        stream = bills_stream.bill_stream(spark, incoming, max_files_per_trigger=1)
+        return bills_stream.streaming_ledger_upsert(stream, billings, societies, history, monthly, ledger_table, ck)
+
+    first = run().collect()
+    # Forget that the last batch committed, as after a crash between its writes and its commit.
+    commits = sorted(os.listdir(f"{ck}/commits"), key=lambda n: int(n) if n.isdigit() else -1)
+    last = [n for n in commits if n.isdigit()][-1]
+    os.remove(f"{ck}/commits/{last}")
+    if os.path.exists(f"{ck}/commits/.{last}.crc"):
+        os.remove(f"{ck}/commits/.{last}.crc")
+    again = run()
+    assert _same(again, spark.createDataFrame(first, again.schema))
+    assert _same(again, jobs.current_ledger(spark, mid_dir))
