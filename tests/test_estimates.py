@@ -220,3 +220,33 @@ def test_name_match_against_all_pairs(spark, mid_dir):
         for company, b in comps.items():
             if len(a & b) / len(a | b) >= 0.9:
                 assert (org, company) in got
+
+
+def test_drop_warning_flags_only_falls(spark, mid_dir):
+    warning = jobs.consumption_drop_warning(spark, mid_dir)
+    yoy = {(r.companyId, r.range): r.change for r in jobs.fiscal_year_over_year(spark, mid_dir).collect()}
+    rows = warning.collect()
+    assert rows
+    for r in rows:
+        assert r.drop_amount < 0 and yoy[(r.companyId, r.dropped_in)] == r.drop_amount
+        later = [k for k, v in yoy.items() if k[0] == r.companyId and k[1] > r.dropped_in and v is not None and v < 0]
+        assert not later
+    dropping = {k[0] for k, v in yoy.items() if v is not None and v < 0}
+    assert {r.companyId for r in rows} == dropping
+
+
+def test_contract_end_window(spark, odd_dir):
+    out = jobs.contract_end_exposure(spark, odd_dir).collect()
+    assert out
+    assert all(0 <= r.days_left <= 366 for r in out)
+
+
+def test_forecast_extends_a_straight_line(spark):
+    from facturo.plans.models import monthly_consumption_forecast
+
+    ledger = spark.createDataFrame(
+        [("c1", f"2024-{m:02d}-01", 100 + 10 * m) for m in range(1, 9)], "companyId string, ym string, amt int"
+    ).select("companyId", F.to_date("ym").alias("year_month"), F.col("amt").cast("decimal(18,2)").alias("totalAmount"))
+    out = monthly_consumption_forecast(ledger).orderBy("step").collect()
+    assert [float(r.forecast_amount) for r in out] == [190.0, 200.0, 210.0]
+    assert all(r.method == "linear_trend" and r.basis_months == 8 for r in out)
