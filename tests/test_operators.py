@@ -103,3 +103,18 @@ def test_json_lines_export_reads_like_parquet(spark, small_dir, scratch_dir):
     from_json = read_table(spark, scratch_dir, "societies", fmt="json")
     a, b = company_base(societies, ordered=False), company_base(from_json, ordered=False)
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_command_line_runs_a_job(spark, small_dir, scratch_dir, capsys):
+    from facturo.__main__ import available_jobs, main
+
+    assert {"monthly_consumption", "nightly_account_run", "streaming_daily_billing"} <= set(available_jobs())
+    assert main(["company_base", small_dir, "--output", f"{scratch_dir}/base"]) == 0
+    assert spark.read.parquet(f"{scratch_dir}/base").count() == jobs_count(spark, small_dir)
+    assert "written to" in capsys.readouterr().out
+
+
+def jobs_count(spark, folder):
+    from facturo import jobs
+
+    return jobs.company_base(spark, folder).count()
