@@ -180,37 +180,42 @@ def streaming_ledger_upsert(
     ledger_table: str,
     checkpoint: str,
 ) -> DataFrame:
-    """Maintain the ledger from the bill stream, upserting each touched fiscal year over history.
-
-    Each batch first merges its monthly rows, then rebuilds the fiscal years it
-    touched from the full monthly table and the history of those years: a
-    regrouped row can change its company (and so its ledger key) when a new
-    company's bill arrives, and the history row it had displaced must come back.
-    ``history`` must carry its table position.
+    """Maintain the ledger from the bill stream, upserting each touched month over history.
+
+    The ledger table is partitioned by month. Each batch first merges its
+    monthly rows, then rebuilds the months it touched from the full monthly
+    rows and the history of those months: a regrouped row can change its
+    company (and so its ledger key) when a new company's bill arrives, and the
+    history row it had displaced must come back. Regrouping never crosses a
+    month, so rebuilding whole months is exact, and a batch rewrites only the
+    month partitions it touched. ``history`` must carry its table position.
     """
     spark = billings.sparkSession
     if not table_exists(spark, f"{ledger_table}/_SUCCESS"):
         seed = keep_last(history, list(LEDGER_KEY), table_order()).select(*LEDGER_COLUMNS)
-        seed.write.mode("overwrite").partitionBy("range").parquet(ledger_table)
+        seed.write.mode("overwrite").partitionBy("year_month").parquet(ledger_table)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = monthly_rows(batch, billings, societies)
+        rows = reliable_copy(monthly_rows(batch, billings, societies))
         merge_partitions(rows, monthly_table, MONTHLY_KEY, "year_month")
-        touched = rows.where(F.col("range").isNotNull()).select("range").distinct()
-        monthly = _read_monthly(spark, monthly_table).join(touched, "range", "left_semi")
-        hist = history.join(touched, "range", "left_semi")
+        # At most one entry per calendar month: a small, bounded list.
+        months = [r.year_month for r in rows.select("year_month").distinct().collect()]
+        if not months:
+            return
+        in_months = F.col("year_month").isin(months)
+        monthly = _read_monthly(spark, monthly_table).where(in_months)
         rebuilt = upsert(
-            hist,
+            history.where(in_months),
             conformed_consumption(monthly).select(*LEDGER_COLUMNS),
             LEDGER_KEY,
             history_order=list(ORDER_COLUMNS),
             columns=LEDGER_COLUMNS,
         )
-        rebuilt = reliable_copy(rebuilt)
         (
-            rebuilt.write.mode("overwrite")
+            reliable_copy(rebuilt)
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("range")
+            .partitionBy("year_month")
             .parquet(ledger_table)
         )
 
