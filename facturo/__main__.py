@@ -23,8 +23,9 @@ def available_jobs() -> dict:
     for name, fn in inspect.getmembers(jobs, inspect.isfunction):
         if name.startswith("_") or fn.__module__ != jobs.__name__:
             continue
-        params = list(inspect.signature(fn).parameters)
-        if params[:2] == ["spark", "folder"] and len(params) == 2:
+        sig = inspect.signature(fn)
+        returns_frame = sig.return_annotation in ("DataFrame", jobs.DataFrame)
+        if list(sig.parameters) == ["spark", "folder"] and returns_frame:
             found[name] = fn
     return found
 
