@@ -118,3 +118,14 @@ def jobs_count(spark, folder):
     from facturo import jobs
 
     return jobs.company_base(spark, folder).count()
+
+
+def test_long_chains_form_one_component(spark):
+    from facturo.operators.graph import components, connected_components
+
+    chain = spark.createDataFrame([(i, i + 1) for i in range(300)] + [(500, 501), (502, 501), (9, 9)], "a long, b long")
+    found = {r["component"]: r["count"] for r in components(chain).groupBy("component").count().collect()}
+    assert found == {0: 301, 500: 3}
+    shared = [(i, f"even {i // 2}") for i in range(300)] + [(i, f"odd {(i + 1) // 2}") for i in range(300)]
+    rows = connected_components(spark.createDataFrame(shared, "node long, token string")).collect()
+    assert len(rows) == 300 and {r["component"] for r in rows} == {0}
