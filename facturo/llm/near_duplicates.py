@@ -29,8 +29,6 @@ SIMILARITY = 0.8
 RECALL = 0.999
 TREES = 24
 LEVELS = 7
-# Standard errors by which a signature's estimate may fall short before a pair is given up unseen.
-TOLERANCE = 5
 
 
 def prefix_length(similarity: float = SIMILARITY, recall: float = RECALL) -> int:
@@ -101,29 +99,6 @@ def text_key(text) -> F.Column:
     return F.xxhash64(text).alias("text_key")
 
 
-def _promising(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
-    """Estimate pairs ``a``, ``b`` from their signatures; drop those far below ``similarity``."""
-    spread = np.sqrt(similarity * (1 - similarity) / (TREES * LEVELS))
-    least = similarity - TOLERANCE * spread
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            left, right = (
-                np.asarray(batch.column(side).flatten()).reshape(-1, TREES, 1).view(np.uint8)[:, :, :LEVELS]
-                for side in ("trees_a", "trees_b")
-            )
-            alike = (left == right).mean(axis=(1, 2))
-            kept = pa.array(alike >= least)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("a").filter(kept), batch.column("b").filter(kept), pa.array(alike).filter(kept)],
-                names=["a", "b", "alike"],
-            )
-
-    trees = texts.select("text_key", "trees")
-    both = pairs.join(trees.toDF("a", "trees_a"), "a").join(trees.toDF("b", "trees_b"), "b")
-    return both.mapInArrow(run, "a bigint, b bigint, alike double")
-
-
 def _shingle_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """Sorted distinct shingles of the ``wanted`` texts: ``text_key``, ``shingles``."""
 
@@ -131,32 +106,49 @@ def _shingle_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
         for batch in batches:
             for part in text_slices(batch, "text"):
                 hashes, bounds = shingles(part.column("text"))
-                sets = [np.unique(hashes[a:b]).tobytes() for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+                hashes = hashes.view(np.int64)
+                sets = [np.unique(hashes[a:b]) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("text_key"), pa.array(sets, pa.binary())], names=["text_key", "shingles"]
+                    [part.column("text_key"), pa.array(sets, pa.list_(pa.int64()))], names=["text_key", "shingles"]
                 )
 
     # Copies meet before the join, a partial step first, so a text with many copies is one row for each task.
     distinct = _keyed(docs).groupBy("text_key").agg(F.first("text").alias("text"))
-    return distinct.join(wanted, "text_key", "left_semi").mapInArrow(run, "text_key bigint, shingles binary")
+    return distinct.join(wanted, "text_key", "left_semi").mapInArrow(run, "text_key bigint, shingles array<bigint>")
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
-    """Keep the pairs whose shingle sets have a Jaccard similarity of ``similarity`` or more."""
+def _with_common(sets: DataFrame) -> DataFrame:
+    """Count each text's shingles (``size``) and those that some other text has too (``common``)."""
+    owners = sets.select("text_key", F.explode("shingles").alias("shingle")).groupBy("shingle")
+    alone = owners.agg(F.min("text_key").alias("text_key"), F.count(F.lit(1)).alias("n")).where("n = 1")
+    sizes = sets.select("text_key", F.size("shingles").alias("size"))
+    return sizes.join(alone.groupBy("text_key").agg(F.count(F.lit(1)).alias("own")), "text_key", "left").select(
+        "text_key", "size", (F.col("size") - F.coalesce("own", F.lit(0))).alias("common")
+    )
+
+
+def _can_reach(similarity: float, most: F.Column) -> F.Column:
+    """Whether texts ``a`` and ``b`` could be similar when they share ``most`` shingles at the very most."""
+    return most >= similarity * (F.col("size_a") + F.col("size_b") - most)
+
+
+def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Count the shingles that texts ``a`` and ``b`` share and compute their Jaccard similarity."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = []
+            shared, similarity = [], []
             for a, b in zip(batch.column("set_a"), batch.column("set_b"), strict=True):
-                left, right = np.frombuffer(a.as_buffer(), np.uint64), np.frombuffer(b.as_buffer(), np.uint64)
-                common = len(np.intersect1d(left, right, assume_unique=True))
-                found.append(common / (len(left) + len(right) - common))
+                left, right = a.values.to_numpy(), b.values.to_numpy()
+                shared.append(len(np.intersect1d(left, right, assume_unique=True)))
+                similarity.append(shared[-1] / (len(left) + len(right) - shared[-1]))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("a"), batch.column("b"), pa.array(found, pa.float64())], names=["a", "b", "similarity"]
+                [batch.column("a"), batch.column("b"), pa.array(shared, pa.int64()), pa.array(similarity, pa.float64())],
+                names=["a", "b", "shared", "similarity"],
             )
 
     both = pairs.select("a", "b").join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
-    return both.mapInArrow(run, "a bigint, b bigint, similarity double").where(F.col("similarity") >= similarity)
+    return both.mapInArrow(run, "a bigint, b bigint, shared bigint, similarity double")
 
 
 def similar_texts(docs: DataFrame, signed: DataFrame, similarity: float = SIMILARITY) -> tuple[DataFrame, DataFrame]:
@@ -166,35 +158,52 @@ def similar_texts(docs: DataFrame, signed: DataFrame, similarity: float = SIMILA
     nodes = texts.select("text_key", F.posexplode("trees").alias("tree", "value")).select(
         "text_key", F.xxhash64("tree", F.shiftrightunsigned("value", shift)).alias("node")
     )
-    # Each node's leader is drawn anew, so a text meets different leaders in different trees.
-    leaders = nodes.groupBy("node").agg(
-        F.min(F.struct(F.xxhash64("text_key", "node").alias("draw"), "text_key")).alias("leader"),
-        F.count(F.lit(1)).alias("n"),
-    )
-    shared = saved(
-        nodes.join(leaders.where("n > 1").select("node", F.col("leader.text_key").alias("leader")), "node"), "nodes"
-    )
-    candidates = saved(texts.join(shared.select("text_key").distinct(), "text_key", "left_semi"), "candidates")
-    led = shared.where("text_key != leader").select(F.col("text_key").alias("a"), F.col("leader").alias("b")).distinct()
-    nearest = saved(
-        _promising(led, candidates, similarity)
-        .groupBy("a")
-        .agg(F.max(F.struct("alike", "b")).alias("best"))
-        .select("a", F.col("best.b").alias("b")),
-        "nearest",
+    met = nodes.groupBy("node").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("node")
+    met = saved(nodes.join(met, "node"), "nodes")
+    sets = saved(_shingle_sets(docs, met.select("text_key").distinct()), "shingles")
+
+    # A text with too many shingles of its own is similar to none. Of the others, the
+    # one with the fewest leads its node: near copies resemble their origin most.
+    linkable = _with_common(sets).where(F.col("common") >= similarity * F.col("size"))
+    members = saved(met.join(linkable, "text_key"), "members")
+    rank = F.struct((F.col("common") / F.col("size")).alias("share"), "text_key", "size", "common")
+    leaders = members.groupBy("node").agg(F.max(rank).alias("leader"))
+    led = members.toDF("a", "node", "size_a", "common_a").join(
+        leaders.select(
+            "node",
+            F.col("leader.text_key").alias("b"),
+            F.col("leader.size").alias("size_b"),
+            F.col("leader.common").alias("common_b"),
+        ),
+        "node",
     )
-    sets = saved(_shingle_sets(docs, candidates.select("text_key")), "shingles")
-    links = saved(_verified(nearest, sets, similarity), "links")
-
+    possible = (F.col("a") != F.col("b")) & _can_reach(similarity, F.least("common_a", "common_b"))
+    compared = saved(_compared(led.where(possible).select("a", "b").distinct(), sets), "compared")
+    links = compared.where(F.col("similarity") >= similarity)
     parts = components(links)
-    labelled = shared.join(parts.withColumnRenamed("node", "text_key"), "text_key", "left").select(
-        "node", "text_key", F.coalesce("component", "text_key").alias("component")
+
+    # Two texts of a node share no more than both share with its leader, plus what both share with others only.
+    is_leader = F.col("a") == F.col("b")
+    labelled = (
+        led.join(compared.select("a", "b", "shared"), ["a", "b"], "left")
+        .join(parts.withColumnRenamed("node", "a"), "a", "left")
+        .select(
+            "node",
+            "a",
+            F.col("size_a").alias("size"),
+            F.when(is_leader, F.col("size_a")).otherwise(F.coalesce("shared", "common_a")).alias("inside"),
+            F.when(is_leader, 0).otherwise(F.coalesce(F.col("common_a") - F.col("shared"), "common_a")).alias("outside"),
+            F.coalesce("component", "a").alias("component"),
+        )
     )
     split = labelled.groupBy("node").agg(F.min("component").alias("low"), F.max("component").alias("high"))
     apart = saved(labelled.join(split.where("low < high").select("node"), "node", "left_semi"), "apart")
-    left, right = apart.toDF("node", "a", "component_a"), apart.toDF("node", "b", "component_b")
-    open_pairs = left.join(right, "node").where("component_a < component_b").select("a", "b").distinct()
-    more = saved(_verified(_promising(open_pairs, candidates, similarity), sets, similarity), "links")
+    left = apart.toDF("node", "a", "size_a", "inside_a", "outside_a", "component_a")
+    right = apart.toDF("node", "b", "size_b", "inside_b", "outside_b", "component_b")
+    most = F.least("inside_a", "inside_b") + F.least("outside_a", "outside_b")
+    differ = (left["node"] == right["node"]) & (F.col("component_a") < F.col("component_b"))
+    open_pairs = left.join(right, differ & _can_reach(similarity, most)).select("a", "b").distinct()
+    more = saved(_compared(open_pairs, sets).where(F.col("similarity") >= similarity), "links")
     links = links.unionByName(more)
     return links, parts if more.isEmpty() else components(links)
 
