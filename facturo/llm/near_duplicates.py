@@ -254,6 +254,25 @@ def jaccard_join(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     )
 
 
+def one_of_each_class(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """Keep one row of every class of copies and near copies, with all its columns.
+
+    It is a row of the class's smallest doc_id (ids first, then null). Null, empty
+    and blank texts belong to no class and all stay.
+    """
+    classes = jaccard_join(docs.select("doc_id", "text"), similarity).where(F.col("class_key").isNotNull())
+    chosen = classes.groupBy("class_key").agg(F.min_by("text_key", F.struct(F.col("doc_id").isNull(), "doc_id")).alias("key"))
+    text = F.col("row.text").cast("string")
+    rows = docs.select(F.struct("*").alias("row"))
+    worded = text.rlike(r"[^\x20\x09-\x0D]")
+    # Copies of a chosen text meet after a partial step, one row for each task.
+    texts = rows.where(worded).groupBy(text_key(text).alias("key")).agg(
+        F.min_by("row", F.struct(F.col("row.doc_id").isNull(), F.col("row.doc_id"))).alias("row")
+    )
+    first = texts.join(chosen.select("key"), "key", "left_semi")
+    return first.select("row.*").unionByName(rows.where(~F.coalesce(worded, F.lit(False))).select("row.*"))
+
+
 def near_duplicates_of_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The class and number of links of every document of ``folder``."""
     return jaccard_join(read_corpus(spark, folder, "documents")).select("doc_id", "class_id", "n_links")

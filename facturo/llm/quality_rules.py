@@ -138,10 +138,18 @@ def quality_rules(docs: DataFrame, thresholds: tuple[Threshold, ...] = THRESHOLD
             (F.col("n_words") < LEAST_WORDS)
             | (F.col("n_repeat_words") * 100 > F.col("n_words") * MOST_REPEATED_PERCENT)
         ).alias("base_failed"),
+        F.monotonically_increasing_id().alias("position"),
     )
     return judged.withColumn("kept", ~F.col("base_failed") & within(thresholds))
 
 
+def good_quality(docs: DataFrame, thresholds: tuple[Threshold, ...] = THRESHOLDS) -> DataFrame:
+    """Keep the documents that :func:`quality_rules` keeps, with all their columns."""
+    # Spark would move a filter on the verdict alone below the measures and compute them
+    # once for every mention; it leaves one on the row's position where it stands.
+    return quality_rules(docs, thresholds).where(F.col("kept") & (F.col("position") >= 0)).select("row.*")
+
+
 def _with_repeated_words(counted: DataFrame) -> DataFrame:
     """Add ``n_repeat_words`` from the hashes of each text's windows.
 
