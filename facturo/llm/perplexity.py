@@ -24,7 +24,7 @@ from facturo.llm.words import as_texts, mixed, text_slices
 ORDER = 4
 CHARACTERS = 4093
 BITS = 12
-SLICE_BYTES = 1 << 24
+SLICE_BYTES = 1 << 22
 KEPT_QUANTILE = 0.995
 _NO_LANGUAGE = ""
 

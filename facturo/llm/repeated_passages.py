@@ -28,8 +28,8 @@ from facturo.llm.words import UNCHANGED, Words, as_texts, split_words, text_slic
 
 BLOCK = 7
 WINDOW = 2 * BLOCK - 1
-SLICE_BYTES = 1 << 24
-CHARS_PER_SHARD = 1 << 26
+SLICE_BYTES = 1 << 22
+CHARS_PER_SHARD = 1 << 24
 _VALUE_BITS = 30
 _NO_ID = np.iinfo(np.int64).max
 
