@@ -32,21 +32,31 @@ SECRET_FROM = 0.5
 REDACTED = "[secret removed]"
 
 
-def candidates(text: Column, path: Column) -> Column:
-    """Candidates of one text in order, each with the text around it: an array of structs.
+def with_candidates(docs: DataFrame) -> DataFrame:
+    """Cut every text at its candidates: ``row``, ``text``, ``gaps`` and ``raw``.
 
-    ``before`` is all text since the previous candidate, so the parts add up to the whole text.
+    ``raw`` has a struct for each candidate in order; ``before`` is all text since
+    the previous candidate, so the parts add up to the whole text. The gaps are
+    a column of their own, so a text is cut once and not once for each candidate.
     """
-    gaps = F.split(text, CANDIDATE)
-    return F.transform(
-        F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(0)),
+    text = F.col("text")
+    cut = docs.select(
+        F.struct("*").alias("row"),
+        text,
+        _path(docs).alias("path"),
+        F.split(text, CANDIDATE).alias("gaps"),
+        F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(0)).alias("values"),
+    )
+    raw = F.transform(
+        "values",
         lambda value, i: F.struct(
             value.alias("value"),
-            F.get(gaps, i).alias("before"),
-            F.left(F.get(gaps, i + 1), F.lit(CONTEXT_CHARS)).alias("after"),
-            path.alias("path"),
+            F.get("gaps", i).alias("before"),
+            F.left(F.get("gaps", i + 1), F.lit(CONTEXT_CHARS)).alias("after"),
+            F.col("path"),
         ),
     )
+    return cut.select("row", "text", "gaps", raw.alias("raw"))
 
 
 def features(found: Column) -> dict[str, Column]:
@@ -98,13 +108,14 @@ def fit_forest(labelled: DataFrame) -> RandomForestClassificationModel | None:
 
 
 def compiled(model: RandomForestClassificationModel | None) -> Callable[[Column], Column]:
-    """Turn a forest into an expression: the share of its trees that call a candidate a secret."""
+    """Turn a forest into an expression over a struct of features: the share of trees that say secret."""
     if model is None:
-        return lambda found: F.lit(0.0)
+        return lambda seen: F.lit(0.0)
+    model_features = list(features(F.col("finding")))
     roots = [tree._java_obj.rootNode() for tree in model.trees]
 
-    def vote(found: Column) -> Column:
-        columns = list(features(found).values())
+    def vote(seen: Column) -> Column:
+        columns = [seen[name] for name in model_features]
 
         def walk(node) -> Column:
             if node.subtreeDepth() == 0:
@@ -124,7 +135,7 @@ def _path(docs: DataFrame) -> Column:
 
 def presumed_findings(docs: DataFrame) -> DataFrame:
     """Candidates of ``docs`` with their presumed labels, to train on when no reviewed findings exist."""
-    found = docs.select(F.explode(candidates(F.col("text"), _path(docs))).alias("finding"))
+    found = with_candidates(docs).select(F.explode("raw").alias("finding"))
     return found.withColumn("label", presumed_label(F.col("finding")))
 
 
@@ -139,10 +150,18 @@ def scan_secrets(docs: DataFrame, labelled: DataFrame) -> DataFrame:
     nothing is called a secret.
     """
     vote = compiled(fit_forest(labelled))
-    text = F.col("text")
-    raw = docs.select(F.struct("*").alias("row"), text, candidates(text, _path(docs)).alias("raw"))
-    scored = raw.select(
-        "row", "text", F.transform("raw", lambda found: found.withField("score", vote(found))).alias("findings")
+    # Features are computed once for each candidate, then read by every tree.
+    seen = F.transform(
+        "raw",
+        lambda found: F.struct(
+            found.alias("found"), F.struct(*[c.alias(name) for name, c in features(found).items()]).alias("seen")
+        ),
+    )
+    scored = with_candidates(docs).select(
+        "row",
+        "text",
+        "gaps",
+        F.transform(seen, lambda both: both["found"].withField("score", vote(both["seen"]))).alias("findings"),
     )
     rebuilt = F.aggregate(
         "findings",
@@ -152,7 +171,7 @@ def scan_secrets(docs: DataFrame, labelled: DataFrame) -> DataFrame:
         ),
     )
     some = F.exists("findings", lambda found: found["score"] >= SECRET_FROM)
-    rest = F.element_at(F.split("text", CANDIDATE), -1)
+    rest = F.element_at("gaps", -1)
     return scored.select(
         "row", "findings", F.when(some, F.concat(rebuilt, rest)).otherwise(F.col("text")).alias("redacted")
     )
