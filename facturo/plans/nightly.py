@@ -118,7 +118,7 @@ def nightly_account_run(spark: SparkSession, folder: str, out: str) -> DataFrame
             status.append((step, "ok", rows, None))
         except Exception as exc:  # a failing step must not stop independent ones
             failed.add(step)
-            status.append((step, "failed", None, f"{type(exc).__name__}: {exc}"[:2000]))
+            status.append((step, "failed", None, f"{type(exc).__name__}: {exc}"))
             log.exception("step %s failed", step)
 
     _write_notice(spark, status, f"{out}/notices")
