@@ -2,28 +2,33 @@
 
 The model is an interpolated modified Kneser-Ney model over character n-grams.
 Counts, continuation counts and back-off weights are tables joined by n-gram, so
-no task holds the model. Texts never move either: each slice of texts asks for
-its distinct n-grams, the joins answer with their probabilities, and a second
-pass over the slice adds them up for each document.
+no task holds the model. Texts are never shuffled either: they are written once in
+numbered slices of neighbouring rows, and only ids and n-grams go through joins.
+A slice learns which of its documents are trusted, asks for its distinct n-grams,
+and reads back their probabilities to add them up for each document.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from facturo.llm.files import file_system
 from facturo.llm.tables import read_corpus, saved, shared_folder
-from facturo.llm.words import as_texts, mixed, text_slices
+from facturo.llm.words import as_texts, text_slices
 
 ORDER = 4
 CHARACTERS = 4093
 BITS = 12
+SLICE_ROWS_BITS = 11
 SLICE_BYTES = 1 << 22
 KEPT_QUANTILE = 0.995
 _NO_LANGUAGE = ""
@@ -40,31 +45,64 @@ def gram_codes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     points = np.frombuffer(texts.data.tobytes().decode("utf-8").encode("utf-32-le"), dtype="<u4")
     characters = 1 + points.astype(np.int64) % (CHARACTERS - 1)
     codes = characters.copy()
-    place = np.arange(len(codes)) - np.repeat(bounds[:-1], np.diff(bounds))
     for back in range(1, ORDER):
-        earlier = np.zeros_like(characters)
-        earlier[back:] = characters[:-back]
-        codes |= np.where(place >= back, earlier, 0) << (BITS * back)
+        codes[back:] |= characters[:-back] << (BITS * back)
+    for place in range(ORDER - 1):
+        near_start = bounds[:-1][np.diff(bounds) > place] + place
+        codes[near_start] &= (1 << (BITS * (place + 1))) - 1
     return codes, bounds
 
 
-def slice_key(codes: np.ndarray, bounds: np.ndarray) -> str:
-    """Name a slice by its content, so that each pass finds the same slice again."""
-    order = np.arange(1, len(codes) + 1, dtype=np.uint64)
-    total = (mixed(codes.astype(np.uint64)) * order).sum(dtype=np.uint64)
-    return f"{int(total):016x}-{len(bounds)}-{len(codes)}"
+def in_slices(docs: DataFrame) -> DataFrame:
+    """Write ``doc_id``, ``text`` and ``lang`` once, with the number of the slice each row belongs to.
+
+    The number is stored with the row, so it stays the same however later scans are split.
+    """
+    lang = F.coalesce(F.col("lang").cast("string"), F.lit(_NO_LANGUAGE)).alias("lang")
+    number = F.shiftright(F.monotonically_increasing_id(), SLICE_ROWS_BITS).alias("slice")
+    return saved(docs.select("doc_id", F.col("text").cast("string"), lang, number), "sliced-texts")
+
+
+def slice_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """Cut batches where the slice changes, and again where the text gets long."""
+    for batch in batches:
+        numbers = batch.column("slice").to_numpy()
+        edges = [0, *(np.flatnonzero(np.diff(numbers)) + 1), len(batch)]
+        for first, last in pairwise(edges):
+            for part in text_slices(batch.slice(first, last - first), "text", SLICE_BYTES):
+                yield int(numbers[first]), part
+
+
+def write_by_slice(rows: DataFrame, purpose: str) -> str:
+    """Write ``rows`` to a new shared folder with one folder per slice; return its path."""
+    folder = shared_folder(rows.sparkSession, purpose)
+    rows.repartition("slice").write.partitionBy("slice").option("compression", "zstd").parquet(folder)
+    return folder
 
 
-def count_grams(texts: DataFrame) -> DataFrame:
-    """Count every n-gram of all ``texts``: ``gram``, ``n``; each slice adds up its own first."""
+def read_slice(folder: str, number: int) -> pa.Table | None:
+    """What :func:`write_by_slice` wrote for one slice; None when it has no rows."""
+    system, path = file_system(f"{folder}/slice={number}")
+    if system.get_file_info(path).type == fs.FileType.NotFound:
+        return None
+    return pq.read_table(path, filesystem=system, partitioning=None)
+
+
+def count_grams(sliced: DataFrame, trusted: DataFrame) -> DataFrame:
+    """Count every n-gram of the texts whose ``doc_id`` is in ``trusted``: ``gram``, ``n``."""
+    chosen = write_by_slice(sliced.select("slice", "doc_id").join(trusted, "doc_id", "left_semi"), "trusted")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in text_slices(batch, "text", SLICE_BYTES):
-                grams, counts = np.unique(gram_codes(part.column("text"))[0], return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(grams), pa.array(counts)], names=["gram", "n"])
+        for number, part in slice_parts(batches):
+            ids = read_slice(chosen, number)
+            if ids is None:
+                continue
+            ids = ids["doc_id"].combine_chunks().cast(part.column("doc_id").type)
+            texts = part.column("text").filter(pc.is_in(part.column("doc_id"), value_set=ids))
+            grams, counts = np.unique(gram_codes(texts)[0], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(grams), pa.array(counts)], names=["gram", "n"])
 
-    return texts.select("text").mapInArrow(run, "gram bigint, n bigint").groupBy("gram").agg(F.sum("n").alias("n"))
+    return sliced.mapInArrow(run, "gram bigint, n bigint").groupBy("gram").agg(F.sum("n").alias("n"))
 
 
 def discounts(counts: DataFrame) -> list[float]:
@@ -114,50 +152,44 @@ def gram_probabilities(counts: DataFrame, wanted: DataFrame) -> DataFrame:
 
 
 def perplexities(docs: DataFrame, trusted: DataFrame) -> DataFrame:
-    """Perplexity of every text of ``docs`` under a model of the texts of ``trusted``.
+    """Perplexity of every text of ``docs`` under a model of those whose ``doc_id`` is in ``trusted``.
 
-    ``docs`` must be a written table, which is read twice. Returns ``doc_id``,
-    ``lang`` (null reads as the empty string) and ``perplexity``, null for null
-    and empty texts.
+    Returns ``doc_id``, ``lang`` (null reads as the empty string) and
+    ``perplexity``, null for null and empty texts.
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
-    lang = F.coalesce(F.col("lang").cast("string"), F.lit(_NO_LANGUAGE)).alias("lang")
-    texts = docs.select("doc_id", F.col("text").cast("string"), lang)
+    sliced = in_slices(docs)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in text_slices(batch, "text", SLICE_BYTES):
-                codes, bounds = gram_codes(part.column("text"))
-                grams = np.unique(codes)
-                key = pa.array([slice_key(codes, bounds)]).take(pa.array(np.zeros(len(grams), np.int64)))
-                yield pa.RecordBatch.from_arrays([key, pa.array(grams)], names=["slice", "gram"])
-
-    counts = saved(count_grams(trusted), "counts")
-    asked = saved(texts.mapInArrow(ask, "slice string, gram bigint"), "asked")
+        for number, part in slice_parts(batches):
+            grams = np.unique(gram_codes(part.column("text"))[0])
+            numbers = np.full(len(grams), number)
+            yield pa.RecordBatch.from_arrays([pa.array(numbers), pa.array(grams)], names=["slice", "gram"])
+
+    counts = saved(count_grams(sliced, trusted), "counts")
+    asked = saved(sliced.mapInArrow(ask, "slice bigint, gram bigint"), "asked")
     answers = gram_probabilities(counts, saved(asked.select("gram").distinct(), "grams"))
-    folder = shared_folder(docs.sparkSession, "answers")
-    told = asked.join(answers, "gram").select("slice", "gram", F.log("p").cast("float").alias("log_p"))
-    told.repartition("slice").write.partitionBy("slice").option("compression", "zstd").parquet(folder)
+    # The answers grow with the corpus, so they are merged rather than broadcast.
+    told = write_by_slice(
+        asked.join(answers.hint("merge"), "gram").select("slice", "gram", F.log("p").cast("float").alias("log_p")), "answers"
+    )
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in text_slices(batch, "text", SLICE_BYTES):
-                codes, bounds = gram_codes(part.column("text"))
-                lengths = np.diff(bounds)
-                totals = np.full(len(part), np.nan)
-                filled = np.flatnonzero(lengths)
-                if len(filled):
-                    system, path = file_system(f"{folder}/slice={slice_key(codes, bounds)}")
-                    table = pq.read_table(path, filesystem=system, partitioning=None).sort_by("gram")
-                    at = np.searchsorted(table["gram"].to_numpy(), codes)
-                    logs = table["log_p"].to_numpy()[at]
-                    totals[filled] = np.add.reduceat(logs, bounds[filled], dtype=np.float64) / lengths[filled]
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), part.column("lang"), pa.array(np.exp(-totals), from_pandas=True)],
-                    names=["doc_id", "lang", "perplexity"],
-                )
-
-    return texts.mapInArrow(score, f"doc_id {kind}, lang string, perplexity double")
+        for number, part in slice_parts(batches):
+            codes, bounds = gram_codes(part.column("text"))
+            lengths = np.diff(bounds)
+            totals = np.full(len(part), np.nan)
+            filled = np.flatnonzero(lengths)
+            if len(filled):
+                table = read_slice(told, number).sort_by("gram")
+                logs = table["log_p"].to_numpy()[np.searchsorted(table["gram"].to_numpy(), codes)]
+                totals[filled] = np.add.reduceat(logs, bounds[filled], dtype=np.float64) / lengths[filled]
+            yield pa.RecordBatch.from_arrays(
+                [part.column("doc_id"), part.column("lang"), pa.array(np.exp(-totals), from_pandas=True)],
+                names=["doc_id", "lang", "perplexity"],
+            )
+
+    return sliced.mapInArrow(score, f"doc_id {kind}, lang string, perplexity double")
 
 
 def classify_quality(docs: DataFrame, labels: DataFrame, quantile: float = KEPT_QUANTILE) -> DataFrame:
@@ -170,7 +202,7 @@ def classify_quality(docs: DataFrame, labels: DataFrame, quantile: float = KEPT_
     not kept.
     """
     good = labels.where("quality = 1").select("doc_id").distinct()
-    scored = saved(perplexities(docs, docs.select("doc_id", "text").join(good, "doc_id", "left_semi")), "perplexities")
+    scored = saved(perplexities(docs, good), "perplexities")
     thresholds = (
         scored.join(good, "doc_id", "left_semi")
         .groupBy("lang")
