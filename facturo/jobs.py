@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from facturo.functions.calendar import BACKFILL_START
 from facturo.operators.dedupe import keep_last
 from facturo.plans import (
     clusters,
@@ -415,18 +416,22 @@ def consumption_drop_warning(spark: SparkSession, folder: str) -> DataFrame:
     sheet = None
     if table_exists(spark, table_path(folder, "warning_report")):
         sheet = warning_report_clean(spark, folder)
-    return followup.consumption_drop_warning(current_ledger(spark, folder), societies, sheet)
+    return followup.consumption_drop_warning(reliable_copy(current_ledger(spark, folder)), societies, sheet)
 
 
 def contract_end_exposure(spark: SparkSession, folder: str) -> DataFrame:
     """Consumption of companies whose CRM contract ends soon."""
-    (bills,) = _tables(spark, folder, "bills")
-    return followup.contract_end_exposure(crm_portfolio(spark, folder), current_ledger(spark, folder), bills)
+    bills, billings, societies = _tables(spark, folder, "bills", "billings", "societies")
+    monthly = consumption.monthly_consumption(
+        bills, billings, societies, since=BACKFILL_START, open_calendar=True
+    )
+    return followup.contract_end_exposure(crm_portfolio(spark, folder), current_ledger(spark, folder), monthly, bills)
 
 
 def _features(spark: SparkSession, folder: str) -> DataFrame:
     billings, societies = _tables(spark, folder, "billings", "societies")
-    return models.company_features(current_ledger(spark, folder), billings, societies)
+    ledger_df = reliable_copy(current_ledger(spark, folder))
+    return reliable_copy(models.company_features(ledger_df, billings, societies))
 
 
 def churn_risk_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -440,7 +445,7 @@ def churn_risk_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def monthly_consumption_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Three-month consumption forecast per company from its ledger trend."""
-    return models.monthly_consumption_forecast(current_ledger(spark, folder))
+    return models.monthly_consumption_forecast(reliable_copy(current_ledger(spark, folder)))
 
 
 def company_segments(spark: SparkSession, folder: str) -> DataFrame:

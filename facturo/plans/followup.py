@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from facturo.functions.names import NAME_REPLACEMENTS, clean_company_name, comparable_name
 from facturo.operators.aggregate import money_sum
 from facturo.plans.ledger_analytics import company_ledger, fiscal_year_over_year
+from facturo.sources.schemas import MONEY
 
 # Fiscal years shown side by side in the warning sheet, and their column names.
 WARNING_YEARS = {"2022-2023": "fy_2022_2023", "2023-2024": "fy_2023_2024", "2024-2025": "fy_2024_2025"}
@@ -21,14 +22,22 @@ def consumption_drop_warning(
 ) -> DataFrame:
     """Companies whose consumption fell from one fiscal year to the next.
 
+    A company without consumption in a fiscal year that the ledger covers fell to 0.
     One row per company with at least one drop: its yearly totals side by side
     (the warning sheet's layout), the latest fiscal year that fell, the fall in
     amount and percent, and — when the hand-kept sheet is given — the sheet's
     value for the last fiscal year under the same upper-cased name, to
     reconcile the two.
     """
-    yoy = fiscal_year_over_year(ledger)
-    drops = yoy.where(F.col("change") < 0)
+    covered = company_ledger(ledger).select("range").distinct()
+    change = F.coalesce("amount", F.lit(0)) - F.col("prev_amount")
+    drops = (
+        fiscal_year_over_year(ledger)
+        .join(covered, "range", "left_semi")
+        .withColumn("change", change.cast(MONEY))
+        .where(F.col("change") < 0)
+        .withColumn("change_pct", F.try_divide(100.0 * F.col("change").cast("double"), F.col("prev_amount").cast("double")))
+    )
     latest = drops.groupBy("companyId").agg(
         F.max_by(F.struct("range", "prev_amount", "amount", "change", "change_pct"), F.col("range")).alias("d")
     )
@@ -68,12 +77,16 @@ def contract_end_date(text) -> F.Column:
     return F.coalesce(*[F.try_to_date(text, fmt) for fmt in CONTRACT_END_FORMATS])
 
 
-def contract_end_exposure(portfolio: DataFrame, ledger: DataFrame, bills: DataFrame, horizon_days: int = 366) -> DataFrame:
+def contract_end_exposure(
+    portfolio: DataFrame, ledger: DataFrame, monthly: DataFrame, bills: DataFrame, horizon_days: int = 366
+) -> DataFrame:
     """Companies whose CRM contract ends within ``horizon_days`` of the latest bill, with their consumption.
 
     The reference date is the latest bill creation date in the export, so the
-    report is reproducible on a snapshot. Consumption is the company's ledger
-    total over the twelve months before that date and in the last fiscal year.
+    report is reproducible on a snapshot. Recent consumption is the total of the
+    twelve calendar months up to that date's in ``monthly``, the monthly consumption
+    with an open calendar; the fiscal year's total comes from the ledger. One row
+    per company and contract end, however many CRM records carry it.
     """
     as_of = bills.select(F.max(F.to_date("createdAt"))).scalar()
     contracts = (
@@ -82,14 +95,23 @@ def contract_end_exposure(portfolio: DataFrame, ledger: DataFrame, bills: DataFr
                 contract_end_date(F.col("fin_contrat")).alias("contract_end"))
         .where(F.col("contract_end").isNotNull())
         .where(F.col("contract_end").between(as_of, F.date_add(as_of, horizon_days)))
+        .groupBy("societyId", "contract_end")
+        .agg(F.min(F.struct("crm_name", "account", "company_status")).alias("crm"))
+        .select("societyId", "contract_end", "crm.*")
+    )
+    company = F.lower("companyId").alias("societyId")
+    first_month = F.add_months(F.trunc(as_of, "month"), -11)
+    recent = (
+        monthly.where(F.col("year_month") >= first_month)
+        .groupBy(company)
+        .agg(money_sum(F.col("totalAmount")).alias("last_12_months"))
     )
-    led = ledger.where(F.col("companyId").isNotNull())
-    window_start = F.add_months(as_of, -12)
-    usage = led.groupBy(F.col("companyId").alias("societyId")).agg(
-        money_sum(F.when(F.col("year_month") > window_start, F.col("totalAmount"))).alias("last_12_months"),
-        money_sum(F.when(F.col("range") == "2024-2025", F.col("totalAmount"))).alias("fy_2024_2025"),
+    fiscal = (
+        ledger.where(F.col("range") == "2024-2025")
+        .groupBy(company)
+        .agg(money_sum(F.col("totalAmount")).alias("fy_2024_2025"))
     )
-    return contracts.join(usage, "societyId", "left").select(
+    return contracts.join(recent, "societyId", "left").join(fiscal, "societyId", "left").select(
         "societyId",
         "crm_name",
         "account",

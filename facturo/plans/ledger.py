@@ -1,26 +1,24 @@
-"""Written ledger tables: full atomic replacement and in-place incremental merge.
+"""Written ledger tables: full atomic replacement and incremental merge.
 
-The ledger is stored partitioned by fiscal year (``range``), so readers that
-filter on a fiscal year prune the others and a merge rewrites only the years it
-touches.
+A merge writes only the fiscal years (``range``) it touches, as a new increment.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from facturo.operators.dedupe import keep_last
 from facturo.operators.upsert import upsert
+from facturo.sources.increments import increment_numbers, read_increments, write_increment
 from facturo.sources.schemas import LEDGER, LEDGER_COLUMNS, LEDGER_KEY
 from facturo.sources.tables import (
-    reliable_copy,
     read_replaced_table,
     replace_table,
-    table_exists,
     table_order,
 )
 
-PARTITION = "range"
+FISCAL_YEAR = "range"
 
 
 def write_ledger(ledger: DataFrame, path: str) -> DataFrame:
@@ -30,7 +28,7 @@ def write_ledger(ledger: DataFrame, path: str) -> DataFrame:
     never sees a mix of the old and new ledger, a run stopped midway leaves the
     old one live, and running again on the same inputs publishes identical rows.
     """
-    replace_table(ledger.select(*LEDGER_COLUMNS), path, partition_by=(PARTITION,))
+    replace_table(ledger.select(*LEDGER_COLUMNS), path)
     return read_ledger(ledger.sparkSession, path)
 
 
@@ -39,36 +37,22 @@ def read_ledger(spark: SparkSession, path: str) -> DataFrame:
     return read_replaced_table(spark, path, LEDGER)
 
 
-def read_partitioned_ledger(spark: SparkSession, path: str) -> DataFrame:
-    """A ledger stored in place, partitioned by fiscal year, in ledger column order."""
-    return spark.read.schema(LEDGER).parquet(path).select(*LEDGER_COLUMNS)
-
-
 def merge_into_ledger(spark: SparkSession, path: str, history: DataFrame, current: DataFrame) -> DataFrame:
-    """Merge the current period into the ledger table at ``path`` in place.
+    """Merge the current period into the ledger table at ``path`` and return the table.
 
     The first run seeds the table from ``history`` (which must carry its table
-    position), collapsing repeated keys to their last line. Each run then
-    rewrites only the fiscal years present in ``current``: their stored rows are
-    upserted with the current rows and written back with dynamic partition
-    overwrite, leaving every other year's files untouched. Running again on the
-    same input rewrites the same rows.
+    position), collapsing repeated keys to their last line. Each run then upserts
+    the current rows over the stored rows of their fiscal years and writes those
+    years as a new increment; other years are neither read nor written. A run
+    stopped at any point leaves the table as it was, and running again on the same
+    input gives the same rows.
     """
-    if not table_exists(spark, f"{path}/_SUCCESS"):
-        seed = keep_last(history, list(LEDGER_KEY), table_order()).select(*LEDGER_COLUMNS)
-        seed.write.mode("overwrite").partitionBy(PARTITION).parquet(path)
-    stored = read_partitioned_ledger(spark, path)
+    if not increment_numbers(spark, path):
+        write_increment(keep_last(history, list(LEDGER_KEY), table_order()).select(*LEDGER_COLUMNS), path, 0)
+    stored = read_increments(spark, path, LEDGER, (FISCAL_YEAR,))
     cur = current.select(*LEDGER_COLUMNS)
-    touched = cur.select(PARTITION).distinct()
-    affected = stored.join(touched, PARTITION, "left_semi")
+    touched = cur.select(F.col(FISCAL_YEAR).alias("_touched")).distinct()
+    affected = stored.join(touched, F.col(FISCAL_YEAR).eqNullSafe(F.col("_touched")), "left_semi")
     merged = upsert(affected, cur, LEDGER_KEY, columns=LEDGER_COLUMNS)
-    # Materialise before overwriting the partitions the merge was read from.
-    merged = reliable_copy(merged)
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(PARTITION)
-        .parquet(path)
-    )
-    return read_partitioned_ledger(spark, path)
-
+    write_increment(merged, path, increment_numbers(spark, path)[-1] + 1)
+    return read_increments(spark, path, LEDGER, (FISCAL_YEAR,))

@@ -174,21 +174,20 @@ def _write_pointer(spark: SparkSession, path: str, version: str) -> None:
             raise OSError(f"could not publish {version} at {path}")
 
 
-def _newest_complete_version(spark: SparkSession, path: str) -> str | None:
+def finished_folders(spark: SparkSession, path: str, prefix: str) -> dict[str, int]:
+    """Completely written folders below ``path`` whose names start with ``prefix``, and when each was finished."""
     root = _hadoop_path(spark, path)
     fs = root.getFileSystem(_hadoop_conf(spark))
     if not fs.exists(root):
-        return None
-    best = None
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("v=") and fs.exists(
-            _hadoop_path(spark, f"{path}/{name}/_SUCCESS")
-        ):
-            stamp = status.getModificationTime()
-            if best is None or stamp > best[0]:
-                best = (stamp, name)
-    return None if best is None else best[1]
+        return {}
+    names = [s.getPath().getName() for s in fs.listStatus(root) if s.isDirectory()]
+    marks = {n: _hadoop_path(spark, f"{path}/{n}/_SUCCESS") for n in names if n.startswith(prefix)}
+    return {n: fs.getFileStatus(mark).getModificationTime() for n, mark in marks.items() if fs.exists(mark)}
+
+
+def _newest_complete_version(spark: SparkSession, path: str) -> str | None:
+    finished = finished_folders(spark, path, "v=")
+    return max(finished, key=finished.get, default=None)
 
 
 def live_version_path(spark: SparkSession, path: str) -> str | None:

@@ -11,12 +11,12 @@ months after its calendar month. Every job here:
   consumption jobs keep totals per (billing id, month) and join the touched
   totals to the entities inside the batch, so raw bills of a hot entity are
   never funnelled through one join task;
-* merges those rows into a Parquet table partitioned by month with dynamic
-  partition overwrite, so a batch rewrites only the months it touched.
+* writes those rows as one increment per batch; readers take each group from the
+  newest batch that touched it, so no stored row is ever rewritten.
 
 Progress and state live in the checkpoint folder. A restart resumes from the
 last committed batch; a replayed batch recomputes the same rows from the same
-state and rewrites the same partitions, so nothing is counted twice or lost.
+state and replaces its own increment, so nothing is counted twice or lost.
 """
 
 from __future__ import annotations
@@ -25,6 +25,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from facturo.functions.calendar import CURRENT_PERIOD_START, FISCAL_RANGES, fiscal_range, month_start
 from facturo.functions.names import NAME_REPLACEMENTS, clean_company_name
@@ -39,12 +40,20 @@ from facturo.plans.consumption import (
     conformed_consumption,
     entity_companies,
 )
+from facturo.sources.increments import increment_numbers, read_increments, write_increment
 from facturo.sources.schemas import BILLS, LEDGER, LEDGER_COLUMNS, LEDGER_KEY
 from facturo.sources.tables import ORDER_COLUMNS, reliable_copy, table_exists, table_order
 
 
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def bill_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Bill documents read as a stream of Parquet files with the declared schema."""
+    """Bill documents read as a stream of Parquet files with the declared schema.
+
+    The ids seen so far outgrow memory, so the session's streaming state is set to live in RocksDB.
+    """
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
     reader = spark.readStream.schema(BILLS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -63,29 +72,6 @@ def run_until_caught_up(stream: DataFrame, on_batch, checkpoint: str, output_mod
     query.awaitTermination()
 
 
-def merge_partitions(updates: DataFrame, path: str, key, partition: str) -> None:
-    """Replace rows of ``path`` that share a key with ``updates``, rewriting only touched partitions."""
-    spark = updates.sparkSession
-    fresh = reliable_copy(updates)
-    merged = fresh
-    if table_exists(spark, path):
-        stored = spark.read.schema(fresh.schema).parquet(path).select(*fresh.columns)
-        touched = fresh.select(partition).distinct()
-        kept = stored.join(touched, partition, "left_semi").join(fresh.select(*key), list(key), "left_anti")
-        merged = reliable_copy(kept.unionByName(fresh))
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition)
-        .parquet(path)
-    )
-
-
-def read_merged(spark: SparkSession, path: str, schema) -> DataFrame:
-    """A table maintained by :func:`merge_partitions`, in ``schema`` column order."""
-    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
-
-
 # --- Monthly consumption ------------------------------------------------------
 
 
@@ -152,20 +138,14 @@ def streaming_monthly_consumption(
     spark = billings.sparkSession
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        merge_partitions(monthly_rows(batch, billings, societies), table, MONTHLY_KEY, "year_month")
+        write_increment(monthly_rows(batch, billings, societies), table, batch_id)
 
     run_until_caught_up(billing_month_updates(bills), on_batch, checkpoint)
     return _read_monthly(spark, table)
 
 
 def _read_monthly(spark: SparkSession, table: str) -> DataFrame:
-    from pyspark.sql.types import StructType
-
-    schema = StructType([f for f in LEDGER.fields if f.name in MONTHLY_COLUMNS])
-    ordered = StructType([schema[c] for c in MONTHLY_COLUMNS])
-    if not table_exists(spark, table):
-        return spark.createDataFrame([], ordered)
-    return read_merged(spark, table, ordered)
+    return read_increments(spark, table, StructType([LEDGER[c] for c in MONTHLY_COLUMNS]), tuple(MONTHLY_KEY))
 
 
 # --- Ledger upsert --------------------------------------------------------------
@@ -182,22 +162,20 @@ def streaming_ledger_upsert(
 ) -> DataFrame:
     """Maintain the ledger from the bill stream, upserting each touched month over history.
 
-    The ledger table is partitioned by month. Each batch first merges its
-    monthly rows, then rebuilds the months it touched from the full monthly
+    Each batch first writes its monthly rows, then rebuilds the months it touched from the full monthly
     rows and the history of those months: a regrouped row can change its
     company (and so its ledger key) when a new company's bill arrives, and the
     history row it had displaced must come back. Regrouping never crosses a
-    month, so rebuilding whole months is exact, and a batch rewrites only the
-    month partitions it touched. ``history`` must carry its table position.
+    month, so rebuilding whole months is exact, and a batch writes only the
+    months it touched. ``history`` must carry its table position.
     """
     spark = billings.sparkSession
-    if not table_exists(spark, f"{ledger_table}/_SUCCESS"):
-        seed = keep_last(history, list(LEDGER_KEY), table_order()).select(*LEDGER_COLUMNS)
-        seed.write.mode("overwrite").partitionBy("year_month").parquet(ledger_table)
+    if not increment_numbers(spark, ledger_table):
+        write_increment(keep_last(history, list(LEDGER_KEY), table_order()).select(*LEDGER_COLUMNS), ledger_table, 0)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         rows = reliable_copy(monthly_rows(batch, billings, societies))
-        merge_partitions(rows, monthly_table, MONTHLY_KEY, "year_month")
+        write_increment(rows, monthly_table, batch_id)
         # At most one entry per calendar month: a small, bounded list.
         months = [r.year_month for r in rows.select("year_month").distinct().collect()]
         if not months:
@@ -211,16 +189,11 @@ def streaming_ledger_upsert(
             history_order=list(ORDER_COLUMNS),
             columns=LEDGER_COLUMNS,
         )
-        (
-            reliable_copy(rebuilt)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("year_month")
-            .parquet(ledger_table)
-        )
+        # Increment 0 is the history.
+        write_increment(rebuilt, ledger_table, batch_id + 1)
 
     run_until_caught_up(billing_month_updates(bills), on_batch, checkpoint)
-    return read_merged(spark, ledger_table, LEDGER)
+    return read_increments(spark, ledger_table, LEDGER, ("year_month",))
 
 
 # --- Validation -------------------------------------------------------------------
@@ -281,12 +254,10 @@ def streaming_daily_billing(bills: DataFrame, table: str, checkpoint: str, types
     )
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        merge_partitions(batch.withColumn("month", F.trunc("day", "month")), table, ("day", "type"), "month")
+        write_increment(batch, table, batch_id)
 
     run_until_caught_up(updates, on_batch, checkpoint)
-    if not table_exists(spark, table):
-        return spark.createDataFrame([], updates.schema)
-    return spark.read.parquet(table).select("day", "type", "bills", "amount")
+    return read_increments(spark, table, updates.schema, ("day", "type"))
 
 
 def streaming_late_arrivals(bills: DataFrame, table: str, checkpoint: str, late_seconds: int = LATE_SECONDS) -> DataFrame:
@@ -307,12 +278,10 @@ def streaming_late_arrivals(bills: DataFrame, table: str, checkpoint: str, late_
     )
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        merge_partitions(batch.withColumn("month", F.trunc("arrival_day", "month")), table, ("arrival_day",), "month")
+        write_increment(batch, table, batch_id)
 
     run_until_caught_up(updates, on_batch, checkpoint)
-    if not table_exists(spark, table):
-        return spark.createDataFrame([], updates.schema)
-    return spark.read.parquet(table).select("arrival_day", "late_bills", "oldest_created_at", "amount")
+    return read_increments(spark, table, updates.schema, ("arrival_day",))
 
 
 # Reference SQL (DuckDB) for the final state of the daily and late-arrival streams, as test oracles.

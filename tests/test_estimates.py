@@ -222,17 +222,51 @@ def test_name_match_against_all_pairs(spark, mid_dir):
                 assert (org, company) in got
 
 
-def test_drop_warning_flags_only_falls(spark, mid_dir):
-    warning = jobs.consumption_drop_warning(spark, mid_dir)
-    yoy = {(r.companyId, r.range): r.change for r in jobs.fiscal_year_over_year(spark, mid_dir).collect()}
-    rows = warning.collect()
-    assert rows
-    for r in rows:
-        assert r.drop_amount < 0 and yoy[(r.companyId, r.dropped_in)] == r.drop_amount
-        later = [k for k, v in yoy.items() if k[0] == r.companyId and k[1] > r.dropped_in and v is not None and v < 0]
-        assert not later
-    dropping = {k[0] for k, v in yoy.items() if v is not None and v < 0}
-    assert {r.companyId for r in rows} == dropping
+def _made_up_ledger(spark, rows):
+    """Made-up ledger rows from (company, first of month, fiscal year, amount)."""
+    return spark.createDataFrame(rows, "companyId string, ym string, range string, amt int").select(
+        "companyId", F.to_date("ym").alias("year_month"), "range", F.col("amt").cast("decimal(18,2)").alias("totalAmount")
+    )
+
+
+def test_drop_warning_includes_vanished_companies(spark):
+    from facturo.plans.followup import consumption_drop_warning
+
+    ledger = _made_up_ledger(spark, [
+        ("grew", "2023-11-01", "2023-2024", 10), ("grew", "2024-11-01", "2024-2025", 20),
+        ("fell", "2023-11-01", "2023-2024", 40), ("fell", "2024-11-01", "2024-2025", 30),
+        ("left", "2023-11-01", "2023-2024", 50),
+        ("new", "2024-11-01", "2024-2025", 5),
+    ])
+    societies = spark.createDataFrame([("fell", "Fell"), ("left", "Left")], "_id string, name string")
+    rows = {r.companyId: r for r in consumption_drop_warning(ledger, societies).collect()}
+    assert {c: (r.dropped_in, float(r.drop_amount), r.drop_pct) for c, r in rows.items()} == {
+        "fell": ("2024-2025", -10.0, -25.0), "left": ("2024-2025", -50.0, -100.0)
+    }
+
+
+def test_forecast_of_an_idle_company_starts_after_the_ledger(spark):
+    from facturo.plans.models import monthly_consumption_forecast
+
+    ledger = _made_up_ledger(spark, [("idle", "2022-01-01", "2021-2022", 100), ("busy", "2025-09-01", "2024-2025", 7)])
+    out = monthly_consumption_forecast(ledger).collect()
+    assert {str(r.year_month) for r in out} == {"2025-10-01", "2025-11-01", "2025-12-01"}
+    assert {(r.companyId, float(r.forecast_amount)) for r in out} == {("idle", 0.0), ("busy", 7.0)}
+
+
+def test_contract_exposure_sums_twelve_months_once(spark):
+    from facturo.plans.followup import contract_end_exposure
+
+    months = [(f"{2024 + m // 12}-{m % 12 + 1:02d}-01") for m in range(24)]
+    monthly = _made_up_ledger(spark, [("c1", m, None, 1) for m in months])
+    ledger = _made_up_ledger(spark, [("c1", "2024-11-01", "2024-2025", 9)])
+    records = [("c1", name, "owner", "active", "2026-03-01") for name in ("A", "A (ex)")]
+    portfolio = spark.createDataFrame(
+        records, "societyId string, societyName string, account string, company_status string, fin_contrat string"
+    )
+    bills = spark.sql("SELECT timestamp'2025-12-31 10:00:00' AS createdAt")
+    (row,) = contract_end_exposure(portfolio, ledger, monthly, bills).collect()
+    assert (float(row.last_12_months), float(row.fy_2024_2025), row.days_left) == (12.0, 9.0, 60)
 
 
 def test_contract_end_window(spark, odd_dir):

@@ -104,12 +104,25 @@ def test_replayed_batch_changes_nothing(spark, mid_dir, scratch_dir):
         return bills_stream.streaming_ledger_upsert(stream, billings, societies, history, monthly, ledger_table, ck)
 
     first = run().collect()
-    # Forget that the last batch committed, as after a crash between its writes and its commit.
+    # Leave the last batch half written and not committed, as after a crash in the middle of its writes.
     commits = sorted(os.listdir(f"{ck}/commits"), key=lambda n: int(n) if n.isdigit() else -1)
     last = [n for n in commits if n.isdigit()][-1]
     os.remove(f"{ck}/commits/{last}")
     if os.path.exists(f"{ck}/commits/.{last}.crc"):
         os.remove(f"{ck}/commits/.{last}.crc")
+    os.remove(f"{monthly}/increment-{last}/_SUCCESS")
+    os.remove(f"{ledger_table}/increment-{int(last) + 1}/_SUCCESS")
     again = run()
     assert _same(again, spark.createDataFrame(first, again.schema))
     assert _same(again, jobs.current_ledger(spark, mid_dir))
+
+
+def test_streams_without_qualifying_bills_are_empty(spark, scratch_dir):
+    # Made-up bill of a type that is never billed and that arrived on time.
+    bill = "SELECT 'a' AS _id, 'quote' AS type, timestamp'2025-01-01' AS createdAt, timestamp'2025-01-01' AS updatedAt"
+    spark.sql(bill).write.parquet(f"{scratch_dir}/in")
+    stream = bills_stream.bill_stream(spark, f"{scratch_dir}/in")
+    daily = bills_stream.streaming_daily_billing(stream, f"{scratch_dir}/daily", f"{scratch_dir}/ck1")
+    late = bills_stream.streaming_late_arrivals(stream, f"{scratch_dir}/late", f"{scratch_dir}/ck2")
+    assert daily.columns == ["day", "type", "bills", "amount"] and daily.count() == 0
+    assert late.columns == ["arrival_day", "late_bills", "oldest_created_at", "amount"] and late.count() == 0

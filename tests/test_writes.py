@@ -41,18 +41,20 @@ def test_consumption_ledger_job_matches_sql(spark, mid_dir):
     assert_matches_sql(jobs.consumption_ledger(spark, mid_dir), mid_dir, consumption.CONSUMPTION_LEDGER_SQL)
 
 
-def test_incremental_merge_rewrites_only_touched_years(spark, mid_dir, scratch_dir):
+def test_incremental_merge_writes_only_touched_years(spark, mid_dir, scratch_dir):
     history = read_table(spark, mid_dir, "consumption_history", with_order=True)
     current = jobs.conformed_consumption(spark, mid_dir)
     path = f"{scratch_dir}/incremental"
-    merged = ledger.merge_into_ledger(spark, path, history, current)
-    assert _same_rows(merged, jobs.current_ledger(spark, mid_dir))
-    untouched = sorted(p for p in os.listdir(path) if p.startswith("range=") and "2024-2025" not in p)
-    stamps = {p: os.path.getmtime(os.path.join(path, p, f)) for p in untouched for f in os.listdir(os.path.join(path, p))}
-    again = ledger.merge_into_ledger(spark, path, history, current)
-    assert _same_rows(again, jobs.current_ledger(spark, mid_dir))
-    after = {p: os.path.getmtime(os.path.join(path, p, f)) for p in untouched for f in os.listdir(os.path.join(path, p))}
-    assert stamps == after
+    expected = jobs.current_ledger(spark, mid_dir).cache()
+    assert _same_rows(ledger.merge_into_ledger(spark, path, history, current), expected)
+    years = {r.range for r in current.select("range").distinct().collect()}
+    written = spark.read.parquet(f"{path}/increment-1")
+    assert {r.range for r in written.select("range").distinct().collect()} == years
+    # A run stopped while it writes leaves an increment without its success marker.
+    os.remove(f"{path}/increment-1/_SUCCESS")
+    assert ledger.read_increments(spark, path, written.schema, ("range",)).count() == spark.read.parquet(f"{path}/increment-0").count()
+    assert _same_rows(ledger.merge_into_ledger(spark, path, history, current), expected)
+    assert _same_rows(ledger.merge_into_ledger(spark, path, history, current), expected)
 
 
 def test_replace_table_then_read_back(spark, scratch_dir):
