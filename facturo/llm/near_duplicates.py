@@ -9,6 +9,10 @@ A group of near copies never turns into all its pairs. Texts are first compared
 with one leader of their node; what that joins is one component. Only texts of a
 node that are still in different components are then compared with each other,
 so every similar pair that shares a node ends up in one class.
+
+Links are counted when the classes are known: similar texts are in one class, so
+each class is compared block against block, and a task adds up the links of each
+text instead of returning pairs.
 """
 
 from __future__ import annotations
@@ -29,6 +33,8 @@ SIMILARITY = 0.8
 RECALL = 0.999
 TREES = 24
 LEVELS = 7
+BLOCK_TEXTS = 128
+BLOCK_SHINGLES = 1 << 21
 
 
 def prefix_length(similarity: float = SIMILARITY, recall: float = RECALL) -> int:
@@ -152,7 +158,7 @@ def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def similar_texts(docs: DataFrame, signed: DataFrame, similarity: float = SIMILARITY) -> tuple[DataFrame, DataFrame]:
-    """Link the distinct texts of ``docs``: verified pairs (``a``, ``b``, ``similarity``) and components."""
+    """Join the distinct texts of ``docs``: components (``node``, ``component``) and shingle sets."""
     shift = 8 * (LEVELS - prefix_length(similarity))
     texts = signed.groupBy("text_key").agg(F.first("trees").alias("trees"))
     nodes = texts.select("text_key", F.posexplode("trees").alias("tree", "value")).select(
@@ -204,11 +210,67 @@ def similar_texts(docs: DataFrame, signed: DataFrame, similarity: float = SIMILA
     differ = (left["node"] == right["node"]) & (F.col("component_a") < F.col("component_b"))
     open_pairs = left.join(right, differ & _can_reach(similarity, most)).select("a", "b").distinct()
     more = saved(_compared(open_pairs, sets).where(F.col("similarity") >= similarity), "links")
-    links = links.unionByName(more)
-    return links, parts if more.isEmpty() else components(links)
+    return parts if more.isEmpty() else components(links.unionByName(more)), sets
+
+
+def similar_sets(block: list[np.ndarray], other: list[np.ndarray], similarity: float) -> np.ndarray:
+    """Tell for every set of ``block`` (rows) and ``other`` (columns) whether they are similar."""
+    owners = np.repeat(np.arange(len(other)), [len(found) for found in other])
+    values = np.concatenate(other)
+    order = np.argsort(values, kind="stable")
+    values, owners = values[order], owners[order]
+    sizes = np.bincount(owners, minlength=len(other))
+    result = np.zeros((len(block), len(other)), dtype=bool)
+    for row, wanted in enumerate(block):
+        first = np.searchsorted(values, wanted, side="left")
+        found = np.searchsorted(values, wanted, side="right") - first
+        at = np.repeat(first - np.cumsum(found) + found, found) + np.arange(found.sum())
+        shared = np.bincount(owners[at], minlength=len(other))
+        result[row] = shared / (len(wanted) + sizes - shared) >= similarity
+    return result
+
 
+def count_links(parts: DataFrame, sets: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """Count the similar texts of every text in its component: ``text_key``, ``degree``.
+
+    A component is dealt into blocks and every two blocks meet in one group of
+    bounded size. Larger components get larger blocks, so that a set is sent to
+    fewer groups than it has texts to be compared with.
+    """
 
-def jaccard_join(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    def run(group: pa.Table) -> pa.Table:
+        keys, blocks = group["text_key"].to_numpy(), group["block"].to_numpy()
+        found = [part.values.to_numpy() for part in group["shingles"]]
+        left, right = (np.flatnonzero(blocks == number) for number in (blocks.min(), blocks.max()))
+        similar = similar_sets([found[i] for i in left], [found[i] for i in right], similarity)
+        degree = np.zeros(len(keys), dtype=np.int64)
+        degree[left] = similar.sum(axis=1)
+        if group["low"][0].as_py() == group["high"][0].as_py():
+            degree -= 1  # every text is similar to itself
+        elif blocks.min() == blocks.max():
+            degree[:] = 0  # the other block is empty
+        else:
+            degree[right] = similar.sum(axis=0)
+        return pa.table({"text_key": keys, "degree": degree})
+
+    joined = parts.withColumnRenamed("node", "text_key").join(sets, "text_key")
+    n, total = F.count(F.lit(1)), F.sum(F.size("shingles"))
+    wanted = F.greatest(F.least(n / BLOCK_TEXTS, F.sqrt(n) / 3), total / BLOCK_SHINGLES)
+    dealt = joined.groupBy("component").agg(F.ceil(wanted).alias("blocks"))
+    members = joined.join(dealt, "component").withColumn("block", F.pmod(F.xxhash64("text_key"), "blocks"))
+    met = members.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))).select(
+        "component",
+        F.least("block", "other").alias("low"),
+        F.greatest("block", "other").alias("high"),
+        "block",
+        "text_key",
+        "shingles",
+    )
+    counted = met.groupBy("component", "low", "high").applyInArrow(run, "text_key bigint, degree bigint")
+    return counted.groupBy("text_key").agg(F.sum("degree").alias("degree"))
+
+
+def jaccard_join(docs: DataFrame, similarity: float = SIMILARITY, with_links: bool = True) -> DataFrame:
     """Put every document into its class of copies and near copies.
 
     Two texts are linked when their sets of five-word runs have a Jaccard
@@ -217,26 +279,25 @@ def jaccard_join(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
 
     Returns per input row ``doc_id``, ``text_key``, ``class_key`` (the smallest
     text key of its class), ``class_id`` (the smallest doc_id of its class) and
-    ``n_links``: the other copies of its text plus the verified links of its text
-    to different texts. Links inside a class that is already joined are not
-    looked for. Null, empty and blank texts are linked to nothing: their keys are
-    null and ``class_id`` is their own doc_id.
+    ``n_links``: the other copies of its text plus all different texts of its
+    class that are linked to its text; null if not ``with_links``, which saves
+    comparing whole classes. Null, empty and blank texts are linked to nothing:
+    their keys are null and ``class_id`` is their own doc_id.
     """
     signed = saved(_signed(docs), "signatures")
-    links, parts = similar_texts(docs, signed, similarity)
-    ends = links.select(F.col("a").alias("text_key"), F.col("b").alias("other"))
-    degrees = ends.union(ends.select("other", "text_key")).distinct().groupBy("text_key").agg(F.count(F.lit(1)).alias("degree"))
+    parts, sets = similar_texts(docs, signed, similarity)
     texts = signed.groupBy("text_key").agg(F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("copies"))
     classed = (
         texts.join(parts.withColumnRenamed("node", "text_key"), "text_key", "left")
-        .join(degrees, "text_key", "left")
         .withColumn("class_key", F.coalesce("component", "text_key"))
     )
+    n_links = F.lit(None).cast("long")
+    if with_links:
+        classed = classed.join(saved(count_links(parts, sets, similarity), "degrees"), "text_key", "left")
+        n_links = F.col("copies") - 1 + F.coalesce("degree", F.lit(0))
     firsts = classed.groupBy("class_key").agg(F.min("first_id").alias("class_id"))
     known = saved(
-        classed.join(firsts, "class_key").select(
-            "text_key", "class_key", "class_id", (F.col("copies") - 1 + F.coalesce("degree", F.lit(0))).alias("n_links")
-        ),
+        classed.join(firsts, "class_key").select("text_key", "class_key", "class_id", n_links.alias("n_links")),
         "classes",
     )
     text = F.col("text").cast("string")
@@ -249,7 +310,7 @@ def jaccard_join(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
             "text_key",
             "class_key",
             F.when(F.col("text_key").isNull(), F.col("doc_id")).otherwise(F.col("class_id")).alias("class_id"),
-            F.coalesce("n_links", F.lit(0)).alias("n_links"),
+            (F.coalesce("n_links", F.lit(0)) if with_links else F.col("n_links")).alias("n_links"),
         )
     )
 
@@ -260,7 +321,7 @@ def one_of_each_class(docs: DataFrame, similarity: float = SIMILARITY) -> DataFr
     It is a row of the class's smallest doc_id (ids first, then null). Null, empty
     and blank texts belong to no class and all stay.
     """
-    classes = jaccard_join(docs.select("doc_id", "text"), similarity).where(F.col("class_key").isNotNull())
+    classes = jaccard_join(docs.select("doc_id", "text"), similarity, with_links=False).where(F.col("class_key").isNotNull())
     chosen = classes.groupBy("class_key").agg(F.min_by("text_key", F.struct(F.col("doc_id").isNull(), "doc_id")).alias("key"))
     text = F.col("row.text").cast("string")
     rows = docs.select(F.struct("*").alias("row"))

@@ -86,6 +86,22 @@ def test_classes_hold_copies_and_near_copies(docs, none):
     assert near_duplicates.jaccard_join(none).count() == 0
 
 
+def test_every_link_in_a_group_of_near_copies_is_counted(spark):
+    # Made-up near copies: each changes its own few words of one text, so their similarity varies around the threshold.
+    texts = []
+    for i in range(300):
+        words = prose(9, 200).split()
+        for k in range(i % 6):
+            words[(i * 37 + k * 41) % 200] = f"changed{i}x{k}"
+        texts.append(" ".join(words))
+    texts = sorted(set(texts))
+    sets = [{tuple(words[i : i + 5]) for i in range(len(words) - 4)} for words in map(str.split, texts)]
+    made = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r["doc_id"]: r["n_links"] for r in near_duplicates.jaccard_join(made).collect()}
+    expected = {i: sum(len(a & b) >= 0.8 * len(a | b) for b in sets) - 1 for i, a in enumerate(sets)}
+    assert found == expected and len(set(expected.values())) > 3
+
+
 def test_contamination_counts_words_inside_benchmark_windows(spark, docs):
     items = [(7, PASSAGE.upper()), (7, PASSAGE), (8, "one"), (9, None), (None, "absent words")]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
