@@ -43,7 +43,7 @@ def remove_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Tokenise the documents and place them in training sequences."""
+    """Tokenise the documents and place their pieces, with their ids, in training sequences."""
     return pack_documents(docs, read_vocabulary())
 
 

@@ -158,7 +158,7 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 
     ranked = ranked_by_size(pieces)
     kinds = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in ranked.schema.fields)
-    return ranked.mapInArrow(run, f"{kinds}, sequence_id bigint, offset bigint").drop("rank", "row")
+    return ranked.mapInArrow(run, f"{kinds}, sequence_id bigint, offset bigint").drop("rank")
 
 
 def assemble(placed: DataFrame) -> DataFrame:
@@ -173,19 +173,20 @@ def assemble(placed: DataFrame) -> DataFrame:
 
 
 def pack_documents(docs: DataFrame, vocabulary: bytes) -> DataFrame:
-    """Tokenise ``docs`` and place their pieces; the ids are kept as their CRC-32."""
-    pieces = token_pieces(docs, vocabulary).select(
-        "doc_id",
-        "piece",
-        "start",
-        "length",
-        F.crc32("ids").alias("ids_crc32"),
-        F.monotonically_increasing_id().alias("row"),
+    """Tokenise ``docs`` and place their pieces: the columns of :func:`token_pieces`, ``sequence_id`` and ``offset``.
+
+    The ids are written once and stay out of the packing; they meet their places at the end.
+    """
+    numbered = token_pieces(docs, vocabulary).withColumn("row", F.monotonically_increasing_id())
+    pieces = saved(numbered, "pieces")
+    placed = pack(pieces.drop("ids"))
+    return placed.join(pieces.select("row", "ids"), "row").select(
+        "doc_id", "piece", "start", "length", "ids", "sequence_id", "offset"
     )
-    return pack(saved(pieces, "pieces"))
 
 
 def packing_of_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Pack every document of ``folder`` into sequences of at most 1024 tokens."""
     packed = pack_documents(read_corpus(spark, folder, "documents"), read_vocabulary())
-    return packed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
+    digest = F.crc32("ids").alias("ids_crc32")
+    return packed.select("doc_id", "piece", "start", "length", digest, "sequence_id", "offset")

@@ -140,6 +140,14 @@ def test_packing_is_gapless_and_restores_the_tokens(docs, none):
     assert packing.pack_documents(none, read_vocabulary()).count() == 0
 
 
+def test_packed_documents_make_up_training_sequences(docs):
+    packed = saved(packing.pack_documents(docs, read_vocabulary()), "packed")
+    expected = packing.token_pieces(docs, read_vocabulary())
+    assert ordered(packed.select(expected.columns).collect()) == ordered(expected.collect())
+    sequences = packing.assemble(packed).collect()
+    assert sum(len(r["ids"]) // 4 for r in sequences) == packed.agg(F.sum("length")).first()[0]
+
+
 def test_token_files_are_stitched_across_blocks(spark, docs):
     written = token_counts.write_token_files(docs, read_vocabulary(), shared_folder(spark, "tokens"))
     whole = ordered(token_counts.scan_token_files(written).collect())
