@@ -35,15 +35,15 @@ def token_pieces(
     """Tokenise every document and cut those longer than ``capacity``.
 
     Returns ``doc_id``, ``piece`` (from 0), ``start`` (the document's ids before
-    it), ``length`` and ``ids`` (little-endian unsigned 32-bit). Every document
-    ends with ``end_id``, so a null or empty text gives one piece of one id. Of a
-    cut document only the first piece may be shorter than ``capacity``. Repeated
-    rows give repeated pieces.
+    it), ``length`` and ``ids`` (little-endian unsigned 32-bit). An end-of-text
+    marker inside a text is one id. Every document ends with ``end_id``, so a null
+    or empty text gives one piece of one id. Of a cut document only the first
+    piece may be shorter than ``capacity``. Repeated rows give repeated pieces.
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(vocabulary)
+        encoder = Encoder(vocabulary, markers=True)
         for batch in batches:
             for part in text_slices(batch, "text", SLICE_BYTES):
                 ids, bounds = encoder.encode(part.column("text"))

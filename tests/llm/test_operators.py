@@ -1,10 +1,14 @@
 """Corpus operators on small made-up rows, against plain Python versions and round trips."""
 
 import hashlib
+import os
 import re
+from itertools import pairwise
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from facturo.llm import (
     decontamination,
@@ -19,7 +23,7 @@ from facturo.llm import (
     warc,
 )
 from facturo.llm.tables import saved, shared_folder
-from facturo.llm.tokens import read_vocabulary
+from facturo.llm.tokens import END_OF_TEXT, Encoder, read_vocabulary
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, lang string, source string, row string, kept string"
@@ -140,6 +144,19 @@ def test_packing_is_gapless_and_restores_the_tokens(docs, none):
     assert packing.pack_documents(none, read_vocabulary()).count() == 0
 
 
+def test_end_of_text_markers_are_one_token():
+    # Made-up texts with the marker in the middle, at the ends, beside white space and cut in two.
+    mark = "<|endoftext|>"
+    texts = [f"a{mark}b", f"{mark}{mark} {mark}", f" {mark} one  {mark}  two \n{mark}\n", "an <|endof", "text|> end"]
+    texts += ["foo bar ", " ", "x y", f"é {mark}漢字", "", mark]
+    exact = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    expected = [exact.encode(text, add_special_tokens=False).ids for text in texts]
+    ids, bounds = Encoder(read_vocabulary(), markers=True).encode(pa.array(texts))
+    assert [ids[a:b].tolist() for a, b in pairwise(bounds)] == expected
+    ordinary, ends = Encoder(read_vocabulary()).encode(pa.array(texts))
+    assert END_OF_TEXT not in ordinary and len(ends) == len(bounds)
+
+
 def test_packed_documents_make_up_training_sequences(docs):
     packed = saved(packing.pack_documents(docs, read_vocabulary()), "packed")
     expected = packing.token_pieces(docs, read_vocabulary())
