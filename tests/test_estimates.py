@@ -216,10 +216,33 @@ def test_name_match_against_all_pairs(spark, mid_dir):
         a, b = orgs[org], comps[company]
         assert abs(len(a & b) / len(a | b) - sim) < 1e-3
         assert sim >= 0.6
-    for org, a in orgs.items():
-        for company, b in comps.items():
-            if len(a & b) / len(a | b) >= 0.9:
-                assert (org, company) in got
+    expected = {(org, c) for org, a in orgs.items() for c, b in comps.items() if len(a & b) / len(a | b) >= 0.6}
+    assert set(got) == expected
+
+
+def test_name_match_finds_every_pair_near_the_threshold(spark):
+    from facturo.plans.models import crm_company_name_match
+
+    # Made-up names: each company's differs from an organisation's in a few letters.
+    names = ["".join(chr(65 + (i * 31 + k * k * 7 + k * i) % 26) for k in range(20)) for i in range(60)]
+    changed = [name[:8] + "12"[: 1 + i % 2] + name[9 + i % 2 :] for i, name in enumerate(names)]
+    changed = [name[:-1] + "3" if i % 3 else name for i, name in enumerate(changed)]
+    records = spark.createDataFrame(
+        [(str(i), {"name": name}) for i, name in enumerate(names)], "org_id string, record map<string,string>"
+    )
+    societies = spark.createDataFrame([(str(i), name) for i, name in enumerate(changed)], "_id string, name string")
+
+    def grams(name):
+        return {f"  {name}  "[i : i + 3] for i in range(len(name) + 2)}
+
+    pairs = {
+        (str(i), str(j)): len(grams(a) & grams(b)) / len(grams(a) | grams(b))
+        for i, a in enumerate(names)
+        for j, b in enumerate(changed)
+    }
+    expected = {pair for pair, similarity in pairs.items() if similarity >= 0.6}
+    assert len(expected) >= 20 and min(pairs[pair] for pair in expected) < 0.7
+    assert {(r.org_id, r.societyId) for r in crm_company_name_match(records, societies).collect()} == expected
 
 
 def _made_up_ledger(spark, rows):
