@@ -72,14 +72,9 @@ def as_texts(column: pa.Array) -> Texts:
     return Texts(view, bounds - bounds[0])
 
 
-def split_words(texts: Texts, table: np.ndarray) -> Words:
-    """Find the words of every text and hash them; ``table`` maps bytes to word bytes, 0 separates."""
-    size = len(texts.data)
-    if not size:
-        none = np.zeros(0, np.int64)
-        return Words(np.zeros(0, np.uint64), none, none, np.zeros(len(texts.bounds), np.int64))
-    symbols = table[texts.data]
-    inside = symbols != 0
+def find_runs(texts: Texts, inside: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end of every run of bytes marked ``inside``, and each text's first run; no run spans two texts."""
+    size = len(inside)
     follows = np.zeros(size, dtype=bool)
     follows[1:] = inside[:-1]
     follows[texts.bounds[:-1][texts.bounds[:-1] < size]] = False
@@ -88,7 +83,17 @@ def split_words(texts: Texts, table: np.ndarray) -> Words:
     last[:-1] = ~inside[1:]
     last[texts.bounds[1:][texts.bounds[1:] > 0] - 1] = True
     ends = np.flatnonzero(inside & last) + 1
-    bounds = np.searchsorted(starts, texts.bounds)
+    return starts, ends, np.searchsorted(starts, texts.bounds)
+
+
+def split_words(texts: Texts, table: np.ndarray) -> Words:
+    """Find the words of every text and hash them; ``table`` maps bytes to word bytes, 0 separates."""
+    size = len(texts.data)
+    if not size:
+        none = np.zeros(0, np.int64)
+        return Words(np.zeros(0, np.uint64), none, none, np.zeros(len(texts.bounds), np.int64))
+    symbols = table[texts.data]
+    starts, ends, bounds = find_runs(texts, symbols != 0)
     return Words(range_hashes(symbols, starts, ends), starts, ends, bounds)
 
 
