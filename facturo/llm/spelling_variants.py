@@ -1,10 +1,10 @@
 """Spelling variant grouping with an index of variable-length grams.
 
 Two words are near if one inserted, deleted or replaced letter turns one into
-the other. Words are cut into grams of two to four letters: a gram grows while
-many words have it, so frequent letter pairs don't make long lists. Each word is
-cut twice, from its start and from its end, because one edit leaves every gram
-before it and after it as it was.
+the other. Words are cut into grams: a pair of letters that many words have is
+one gram, any other letter is a gram of its own, so that every gram tells about
+equally much. Each word is cut twice, from its start and from its end, because one
+edit leaves the grams before it and the grams after it as they were.
 
 For every place where a word may be edited, its unaffected grams are known. A near
 word has all of them, so instead of merging the lists of these grams one by one,
@@ -33,8 +33,7 @@ LEAST_COUNT = 5
 FORM_RATIO = 5
 SLIP_EVERY = 199
 SLICE_BYTES = 8 << 20
-SHORTEST_GRAM, LONGEST_GRAM = 2, 4
-FREQUENT_SHARE = 1 / 200
+FREQUENT_SHARE = 1 / 100
 
 # First byte of the two that make a letter from U+00C0 to U+00FF.
 _ACCENTED = 0xC3
@@ -49,11 +48,12 @@ def text_checksums(prefixes: list[bytes], owners: np.ndarray, terms: list[bytes]
     the first carried over as many zero bytes; both parts are computed once.
     """
     sizes = np.array([len(t) for t in terms], dtype=np.int64)
-    places, at = np.unique(owners * (sizes.max(initial=0) + 1) + sizes[term], return_inverse=True)
+    width = int(sizes.max(initial=0)) + 1
+    places, at = np.unique(owners * width + sizes[term], return_inverse=True)
     carried = np.empty(len(places), dtype=np.uint32)
     started = [zlib.crc32(p) for p in prefixes]
     for i, place in enumerate(places.tolist()):
-        owner, size = divmod(place, int(sizes.max()) + 1)
+        owner, size = divmod(place, width)
         zeros = bytes(size)
         carried[i] = zlib.crc32(zeros, started[owner]) ^ zlib.crc32(zeros)
     return carried[at] ^ np.array([zlib.crc32(t) for t in terms], dtype=np.uint32)[term]
@@ -100,35 +100,33 @@ def frequent_words(docs: DataFrame) -> DataFrame:
     return counted.groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") >= LEAST_COUNT)
 
 
-def frequent_grams(words: DataFrame, share: float = FREQUENT_SHARE) -> set[str]:
-    """Grams that at least ``share`` of all words have, and that must therefore grow.
-
-    Their number is bounded by the mean length of a word divided by ``share``.
-    """
+def frequent_pairs(words: DataFrame, share: float = FREQUENT_SHARE) -> set[str]:
+    """Pairs of letters that at least ``share`` of all words have; at most the square of the alphabet."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found: Counter[str] = Counter()
             for word in batch.column("word").to_pylist():
-                sizes = range(SHORTEST_GRAM, LONGEST_GRAM)
-                found.update({word[i : i + size] for size in sizes for i in range(len(word) - size + 1)})
-            yield pa.RecordBatch.from_pydict({"gram": list(found), "n": pa.array(found.values(), pa.int64())})
+                found.update({word[i : i + 2] for i in range(len(word) - 1)})
+            yield pa.RecordBatch.from_pydict({"pair": list(found), "n": pa.array(found.values(), pa.int64())})
 
-    grams = words.select("word").mapInArrow(run, "gram string, n bigint").groupBy("gram").agg(F.sum("n").alias("n"))
-    return {row.gram for row in grams.where(F.col("n") >= share * words.count()).select("gram").collect()}
+    pairs = words.select("word").mapInArrow(run, "pair string, n bigint").groupBy("pair").agg(F.sum("n").alias("n"))
+    return {row.pair for row in pairs.where(F.col("n") >= share * words.count()).select("pair").collect()}
 
 
-def gram_ends(word: str, frequent: set[str]) -> list[int]:
-    """Cut ``word`` into grams from its start; return where they end, 0 first. Letters left over are in no gram."""
-    ends, at = [0], 0
-    while True:
-        size = SHORTEST_GRAM
-        while size < LONGEST_GRAM and word[at : at + size] in frequent:
-            size += 1
-        at += size
-        if at > len(word):
-            return ends
-        ends.append(at)
+def gram_keys(word: str, frequent: set[str]) -> tuple[list[int], list[int]]:
+    """Cut ``word`` into grams from its start; a gram's bounds depend on two letters.
+
+    Returns for no gram, the first, the first two and so on how many letters they
+    depend on, and a key of their text.
+    """
+    seen, keys, at = [0], [0], 0
+    while at + 2 <= len(word):
+        gram = word[at : at + 2] if word[at : at + 2] in frequent else word[at]
+        seen.append(at + 2)
+        keys.append(zlib.crc32(gram.encode(), keys[-1]))
+        at += len(gram)
+    return seen, keys
 
 
 def unaffected_grams(word: str, frequent: set[str], reversed_frequent: set[str]) -> set[tuple[int, int]]:
@@ -136,26 +134,23 @@ def unaffected_grams(word: str, frequent: set[str], reversed_frequent: set[str])
 
     Two near words have a key in common: the one of the edit between them.
     """
-    size, backwards = len(word), word[::-1]
-    before, after = gram_ends(word, frequent), gram_ends(backwards, reversed_frequent)
-    heads, tails = [0], [0]
-    for keys, text, ends in ((heads, word, before), (tails, backwards, after)):
-        for first, last in zip(ends, ends[1:], strict=False):
-            keys.append(zlib.crc32(text[first:last].encode(), keys[-1]))
+    size = len(word)
+    seen_before, before = gram_keys(word, frequent)
+    seen_after, after = gram_keys(word[::-1], reversed_frequent)
     found = set()
     for place in range(size + 1):
-        head = heads[bisect_right(before, place) - 1] << 31
-        found.add((size, head ^ tails[bisect_right(after, size - place) - 1]))
+        start = before[bisect_right(seen_before, place) - 1] << 31
+        found.add((size, start ^ after[bisect_right(seen_after, size - place) - 1]))
         if place < size:
-            without = head ^ tails[bisect_right(after, size - place - 1) - 1]
+            without = start ^ after[bisect_right(seen_after, size - place - 1) - 1]
             found |= {(size, without), (size - 1, without)}
     return found
 
 
 def near_words(words: DataFrame) -> DataFrame:
     """Every two near words, once in each order: ``word``, ``n``, ``near``, ``near_n``."""
-    frequent = frequent_grams(words)
-    reversed_frequent = {gram[::-1] for gram in frequent}
+    frequent = frequent_pairs(words)
+    reversed_frequent = {pair[::-1] for pair in frequent}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
