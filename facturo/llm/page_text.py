@@ -25,7 +25,7 @@ TEMPLATE_PAGES = 5
 _TAG = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(?P<end>/?)(?P<name>[a-zA-Z][^\s/>]*)(?P<attributes>(?:[^>=]++|=\s*+\"[^\"]*+\"|=\s*+'[^']*+'|=)*+)>"
-    r"|<[!?/][^>]*>",
+    r"|<[!?/][^>]*>|</?[a-zA-Z][^>]*\Z",
     re.DOTALL,
 )
 _ATTRIBUTE = re.compile(r"\b(class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.IGNORECASE)
@@ -166,25 +166,31 @@ class Page:
             parent.filled |= child.filled
             parent.digest.update(child.digest.digest())
 
-    def subtrees(self) -> list[int]:
-        """Hashes of the subtrees that may belong to a template."""
-        return list({signed(e.digest) for e in self.elements if e.counted()})
-
-    def text(self, templates: set[int]) -> str:
-        """The main text without the subtrees in ``templates``, its blocks joined by one space."""
+    def _kept(self, templates: set[int]) -> dict[Element, bool]:
+        """Tell for every element whether its own text is main text."""
         articles = any(e.tag == "article" and not e.apart for e in self.elements)
-        kept: dict[Element, bool] = {}
+        below: dict[Element, bool] = {}
         headings: dict[Element, bool] = {}  # whether only headings count below an element
         for e in self.elements:
             around = e.parent
-            apart = e.never or (e.apart and not e.holds_article) or (e.tag == "header" and not e.in_article)
-            kept[e] = (around is None or kept[around]) and not (apart and not (e.tag == "header" and e.holds_article))
-            if templates and kept[e] and e.counted() and signed(e.digest) in templates:
-                kept[e] = False
+            apart = e.never or (e.apart and not e.holds_article) or (e.tag == "header" and not (e.in_article or e.holds_article))
+            below[e] = (around is None or below[around]) and not apart
+            if templates and below[e] and e.counted() and signed(e.digest) in templates:
+                below[e] = False
             headings[e] = e.tag not in HEADINGS and (e.tag == "header" or (around is not None and headings[around]))
+        return {e: below[e] and not headings[e] and (e.in_article or not articles) for e in self.elements}
+
+    def subtrees(self) -> list[int]:
+        """Hashes of the subtrees that markup leaves in the main text, but that may belong to a template."""
+        kept = self._kept(set())
+        return list({signed(e.digest) for e in self.elements if kept[e] and e.counted()})
+
+    def text(self, templates: set[int]) -> str:
+        """The main text without the subtrees in ``templates``, its blocks joined by one space."""
+        kept = self._kept(templates)
         blocks: dict[int, list[str]] = {}
         for block, e, piece in self.pieces:
-            if kept[e] and not headings[e] and (e.in_article or not articles):
+            if kept[e]:
                 blocks.setdefault(block, []).append(html.unescape(piece))
         words = (" ".join("".join(pieces).split()) for pieces in blocks.values())
         return " ".join(filter(None, words))
@@ -196,30 +202,14 @@ def signed(digest: xxhash.xxh64) -> int:
     return value - (1 << 64) if value >> 63 else value
 
 
-def template_subtrees(pages: DataFrame, least_pages: int = TEMPLATE_PAGES) -> DataFrame:
+def template_subtrees(read: DataFrame, least_pages: int = TEMPLATE_PAGES) -> DataFrame:
     """Subtrees to delete from each page: ``page_key`` and ``templates``, an array of hashes.
 
-    ``pages`` has ``page_key``, ``host`` and ``html``. Copies of a page count once,
-    so a copied article is no template, however often it is repeated.
+    ``read`` has ``page_key``, ``host``, ``content`` and ``subtrees``. Pages with the
+    same content count once, so a copied article is no template, however often it
+    is repeated.
     """
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in text_slices(batch, "html"):
-                read = [Page(source or "") for source in part.column("html").to_pylist()]
-                contents = [xxhash.xxh64_intdigest(page.text(set())) >> 1 for page in read]
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        part.column("page_key"),
-                        part.column("host"),
-                        pa.array(contents, pa.int64()),
-                        pa.array([page.subtrees() for page in read], pa.list_(pa.int64())),
-                    ],
-                    names=["page_key", "host", "content", "subtrees"],
-                )
-
-    hashed = pages.mapInArrow(run, "page_key bigint, host string, content bigint, subtrees array<bigint>")
-    each = saved(hashed, "subtrees").select("page_key", "host", "content", F.explode("subtrees").alias("subtree"))
+    each = read.select("page_key", "host", "content", F.explode("subtrees").alias("subtree"))
     on_pages = each.select("host", "subtree", "content").distinct().groupBy("host", "subtree").agg(F.count(F.lit(1)).alias("n"))
     repeated = each.join(on_pages.where(F.col("n") >= least_pages), ["host", "subtree"])
     return repeated.groupBy("page_key").agg(F.collect_set("subtree").alias("templates"))
@@ -228,6 +218,9 @@ def template_subtrees(pages: DataFrame, least_pages: int = TEMPLATE_PAGES) -> Da
 def page_texts(pages: DataFrame, least_pages: int = TEMPLATE_PAGES) -> DataFrame:
     """Extract the main text of every page.
 
+    Pages that markup alone settles are done in one pass; only the others are sent
+    through a shuffle, to be matched with the templates of their host.
+
     Deleted are subtrees that at least ``least_pages`` different pages of a host have,
     and menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles and
     reader comments as far as their markup tells. If a page has an ``article`` element,
@@ -240,22 +233,39 @@ def page_texts(pages: DataFrame, least_pages: int = TEMPLATE_PAGES) -> DataFrame
     ones included. Pages without a URL count as one host; other columns play no part.
     """
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    host = F.lower(F.regexp_extract(F.coalesce(F.col("url").cast("string"), F.lit("")), r"^[^:/?#]*:?//([^/?#]*)", 1))
+    source = F.col("html").cast("string")
+    keyed = pages.select(
+        F.struct("page_id", "url").alias("page"), F.xxhash64(host, source).alias("page_key"), host.alias("host"), source.alias("html")
+    )
+    kind = keyed.schema["page"].dataType.simpleString()
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in text_slices(batch, "html"):
+                found = [Page(source or "") for source in part.column("html").to_pylist()]
+                texts, subtrees = [page.text(set()) for page in found], [page.subtrees() for page in found]
+                contents = [xxhash.xxh64_intdigest(text) >> 1 for text in texts]
+                columns = [pa.array(texts, pa.string()), pa.array(contents, pa.int64()), pa.array(subtrees, pa.list_(pa.int64()))]
+                yield pa.RecordBatch.from_arrays([*part.columns, *columns], names=[*part.schema.names, "text", "content", "subtrees"])
+
+    def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch, "html"):
                 sources, templates = part.column("html").to_pylist(), part.column("templates").to_pylist()
-                texts = [Page(s or "").text(set(t or ())) for s, t in zip(sources, templates, strict=True)]
+                texts = [Page(s).text(set(t)) for s, t in zip(sources, templates, strict=True)]
                 yield pa.RecordBatch.from_arrays([part.column("page"), pa.array(texts, pa.string())], names=["page", "text"])
 
-    host = F.lower(F.regexp_extract(F.coalesce(F.col("url").cast("string"), F.lit("")), r"^[^:/?#]*:?//([^/?#]*)", 1))
-    source = F.col("html").cast("string")
-    keyed = pages.select(
-        F.struct("page_id", "url").alias("page"), F.xxhash64(host, source).alias("page_key"), host.alias("host"), source.alias("html")
+    done = keyed.mapInArrow(
+        read, f"page {kind}, page_key bigint, host string, html string, text string, content bigint, subtrees array<bigint>"
+    )
+    unsure = saved(done.where(F.size("subtrees") > 0).drop("text"), "unsure-pages")
+    matched = unsure.select("page", "page_key", "html").join(template_subtrees(unsure, least_pages), "page_key", "left")
+    cleaned = matched.select("page", "html", F.coalesce("templates", F.array().cast("array<bigint>")).alias("templates"))
+    texts = done.where(F.size("subtrees") == 0).select("page", "text").unionByName(
+        cleaned.mapInArrow(clean, f"page {kind}, text string")
     )
-    templates = template_subtrees(keyed.select("page_key", "host", "html"), least_pages)
-    cleaned = keyed.join(templates, "page_key", "left").select("page", "html", "templates")
-    schema = f"page {keyed.schema['page'].dataType.simpleString()}, text string"
-    return cleaned.mapInArrow(run, schema).select("page.*", "text", F.length("text").cast("long").alias("n_chars"))
+    return texts.select("page.*", "text", F.length("text").cast("long").alias("n_chars"))
 
 
 def page_texts_of_folder(spark: SparkSession, folder: str) -> DataFrame:
