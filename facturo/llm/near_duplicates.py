@@ -188,31 +188,66 @@ def similar_texts(docs: DataFrame, signed: DataFrame, similarity: float = SIMILA
     links = compared.where(F.col("similarity") >= similarity)
     parts = components(links)
 
-    # Two texts of a node share no more than both share with its leader, plus what both share with others only.
-    is_leader = F.col("a") == F.col("b")
-    labelled = (
-        led.join(compared.select("a", "b", "shared"), ["a", "b"], "left")
-        .join(parts.withColumnRenamed("node", "a"), "a", "left")
-        .select(
-            "node",
-            "a",
-            F.col("size_a").alias("size"),
-            F.when(is_leader, F.col("size_a")).otherwise(F.coalesce("shared", "common_a")).alias("inside"),
-            F.when(is_leader, 0).otherwise(F.coalesce(F.col("common_a") - F.col("shared"), "common_a")).alias("outside"),
-            F.coalesce("component", "a").alias("component"),
-        )
+    labelled = members.join(parts.withColumnRenamed("node", "text_key"), "text_key", "left").select(
+        "node", "text_key", F.coalesce("component", "text_key").alias("component")
     )
     split = labelled.groupBy("node").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    apart = saved(labelled.join(split.where("low < high").select("node"), "node", "left_semi"), "apart")
-    left = apart.toDF("node", "a", "size_a", "inside_a", "outside_a", "component_a")
-    right = apart.toDF("node", "b", "size_b", "inside_b", "outside_b", "component_b")
-    most = F.least("inside_a", "inside_b") + F.least("outside_a", "outside_b")
-    differ = (left["node"] == right["node"]) & (F.col("component_a") < F.col("component_b"))
-    open_pairs = left.join(right, differ & _can_reach(similarity, most)).select("a", "b").distinct()
-    more = saved(_compared(open_pairs, sets).where(F.col("similarity") >= similarity), "links")
+    apart = labelled.join(split.where("low < high").select("node"), "node", "left_semi")
+    more = saved(joining_links(saved(apart, "apart"), sets, similarity), "links")
     return parts if more.isEmpty() else components(links.unionByName(more)), sets
 
 
+def joining_links(apart: DataFrame, sets: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """Find links between the components that meet in a node: ``a``, ``b``.
+
+    A node's texts are compared block against block inside a task, which returns
+    only links that join two components not yet joined by another: fewer than it
+    has texts, however many of them are similar.
+    """
+
+    def run(group: pa.Table) -> pa.Table:
+        keys, parts, blocks = (group[c].to_numpy() for c in ("text_key", "component", "block"))
+        found = [part.values.to_numpy() for part in group["shingles"]]
+        left, right = (np.flatnonzero(blocks == number) for number in (blocks.min(), blocks.max()))
+        similar = similar_sets([found[i] for i in left], [found[i] for i in right], similarity)
+        row, column = np.nonzero(similar & (parts[left][:, None] != parts[right]))
+        _, first = np.unique(np.stack([parts[left][row], parts[right][column]]), axis=1, return_index=True)
+        joined: dict[int, int] = {}
+        links = []
+        for i, j in zip(left[row[first]], right[column[first]], strict=True):
+            one, other = _root(joined, parts[i]), _root(joined, parts[j])
+            if one != other:
+                joined[one] = other
+                links.append((keys[i], keys[j]))
+        return pa.table(dict(zip("ab", np.array(links, dtype=np.int64).reshape(-1, 2).T, strict=True)))
+
+    met = _block_pairs(apart.join(sets, "text_key"), "node")
+    return met.groupBy("node", "low", "high").applyInArrow(run, "a bigint, b bigint").distinct()
+
+
+def _root(joined: dict[int, int], part: int) -> int:
+    while part in joined:
+        part = joined[part]
+    return part
+
+
+def _block_pairs(members: DataFrame, group: str) -> DataFrame:
+    """Deal the texts of every ``group`` into blocks, and each block to all pairs of blocks that it is in.
+
+    Groups of ``group``, ``low`` and ``high`` have a bounded size. Larger groups get
+    larger blocks, so that a set is sent to fewer pairs than it has texts to be
+    compared with.
+    """
+    n, total = F.count(F.lit(1)), F.sum(F.size("shingles"))
+    wanted = F.greatest(F.least(n / BLOCK_TEXTS, F.sqrt(n) / 3), total / BLOCK_SHINGLES)
+    dealt = members.groupBy(group).agg(F.ceil(wanted).alias("blocks"))
+    placed = members.join(dealt, group).withColumn("block", F.pmod(F.xxhash64("text_key"), "blocks"))
+    other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
+    return placed.withColumn("other", other).select(
+        *members.columns, F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block"
+    )
+
+
 def similar_sets(block: list[np.ndarray], other: list[np.ndarray], similarity: float) -> np.ndarray:
     """Tell for every set of ``block`` (rows) and ``other`` (columns) whether they are similar."""
     owners = np.repeat(np.arange(len(other)), [len(found) for found in other])
@@ -233,9 +268,7 @@ def similar_sets(block: list[np.ndarray], other: list[np.ndarray], similarity: f
 def count_links(parts: DataFrame, sets: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """Count the similar texts of every text in its component: ``text_key``, ``degree``.
 
-    A component is dealt into blocks and every two blocks meet in one group of
-    bounded size. Larger components get larger blocks, so that a set is sent to
-    fewer groups than it has texts to be compared with.
+    A component is dealt into blocks, and every two blocks meet in one task.
     """
 
     def run(group: pa.Table) -> pa.Table:
@@ -254,18 +287,7 @@ def count_links(parts: DataFrame, sets: DataFrame, similarity: float = SIMILARIT
         return pa.table({"text_key": keys, "degree": degree})
 
     joined = parts.withColumnRenamed("node", "text_key").join(sets, "text_key")
-    n, total = F.count(F.lit(1)), F.sum(F.size("shingles"))
-    wanted = F.greatest(F.least(n / BLOCK_TEXTS, F.sqrt(n) / 3), total / BLOCK_SHINGLES)
-    dealt = joined.groupBy("component").agg(F.ceil(wanted).alias("blocks"))
-    members = joined.join(dealt, "component").withColumn("block", F.pmod(F.xxhash64("text_key"), "blocks"))
-    met = members.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))).select(
-        "component",
-        F.least("block", "other").alias("low"),
-        F.greatest("block", "other").alias("high"),
-        "block",
-        "text_key",
-        "shingles",
-    )
+    met = _block_pairs(joined, "component")
     counted = met.groupBy("component", "low", "high").applyInArrow(run, "text_key bigint, degree bigint")
     return counted.groupBy("text_key").agg(F.sum("degree").alias("degree"))
 
