@@ -34,6 +34,9 @@ FISCAL_START_MONTH = 10
 
 # Start of the current reporting period.
 CURRENT_PERIOD_START = dt.datetime(2024, 10, 1, tzinfo=dt.timezone.utc)
+# The period that follows it, and the fiscal year it reports.
+NEXT_PERIOD_START = dt.datetime(2025, 10, 1, tzinfo=dt.timezone.utc)
+NEXT_PERIOD_RANGES = ((dt.date(2025, 10, 1), dt.date(2026, 9, 30), "2025-2026"),)
 # Start of the history that a backfill regenerates.
 BACKFILL_START = dt.datetime(2021, 10, 1, tzinfo=dt.timezone.utc)
 

@@ -8,12 +8,15 @@ writes a table, in which case it returns what was written).
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from facturo.functions.calendar import BACKFILL_START
+from facturo.functions.calendar import BACKFILL_START, NEXT_PERIOD_RANGES, NEXT_PERIOD_START
 from facturo.operators.dedupe import keep_last
 from facturo.plans import (
+    accounts,
     clusters,
     companies,
     company_summaries,
@@ -25,12 +28,14 @@ from facturo.plans import (
     models,
     nightly,
     quality,
+    releases,
     reports,
 )
 from facturo.plans import bills as bills_plans
 from facturo.sources.delimited import read_delimited, write_delimited
 from facturo.sources.schemas import LEDGER, LEDGER_KEY
 from facturo.sources.tables import (
+    inputs_digest,
     job_dir,
     live_version_path,
     read_table,
@@ -91,8 +96,21 @@ def consumption_ledger(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def consumption_ledger_rerun(spark: SparkSession, folder: str) -> DataFrame:
-    """Rebuild and republish the ledger; safe to run again after any interruption."""
-    return ledger.write_ledger(current_ledger(spark, folder), ledger_path(spark, folder))
+    """Rebuild and republish the ledger; safe to run again after any interruption.
+
+    If the live ledger was made from the same inputs, nothing is written.
+    """
+    rebuilt = current_ledger(spark, folder)
+    return ledger.write_ledger(rebuilt, ledger_path(spark, folder), inputs_digest(rebuilt))
+
+
+def fiscal_year_close(spark: SparkSession, folder: str) -> DataFrame:
+    """Close the reporting period: freeze its ledger as history and report the next fiscal year on top of it."""
+    opened = consumption.monthly_consumption(
+        *_tables(spark, folder, "bills", "billings", "societies"), since=NEXT_PERIOD_START, ranges=NEXT_PERIOD_RANGES
+    )
+    path = f"{job_dir(spark, 'fiscal_year_close', folder)}/closed"
+    return ledger.close_fiscal_year(current_ledger(spark, folder), consumption.conformed_consumption(opened), path)
 
 
 def ledger_incremental_upsert(spark: SparkSession, folder: str) -> DataFrame:
@@ -203,6 +221,47 @@ def publish_reports(spark: SparkSession, folder: str) -> DataFrame:
     return reports.publish_reports(spark, report_set(spark, folder, shared), root)
 
 
+def report_release_changes(
+    spark: SparkSession, folder: str, first_until: dt.datetime = dt.datetime(2025, 9, 1, tzinfo=dt.timezone.utc)
+) -> DataFrame:
+    """Publish a release as of ``first_until``, then one with all bills, and tell what changed."""
+    bills, billings, societies = _tables(spark, folder, "bills", "billings", "societies")
+    history = read_table(spark, folder, "consumption_history", with_order=True)
+    root = f"{job_dir(spark, 'report_release_changes', folder)}/releases"
+    for known in (bills.where(F.col("updatedAt") < F.lit(first_until)), bills):
+        current = consumption.conformed_consumption(consumption.monthly_consumption(known, billings, societies))
+        shared = reliable_copy(consumption.consumption_ledger(history, current))
+        releases.publish_release(spark, report_set(spark, folder, shared), root)
+    return releases.release_changes(spark, root)
+
+
+# --- Accounts ------------------------------------------------------------------
+
+
+def company_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Companies first billed in a month that are still billed in each later month."""
+    return accounts.company_cohort_retention(*_tables(spark, folder, "bills", "billings", "societies"))
+
+
+def unbilled_booking_months(spark: SparkSession, folder: str) -> DataFrame:
+    """Company months with booked items but no bill."""
+    return accounts.unbilled_booking_months(*_tables(spark, folder, "society_items", "bills", "billings", "societies"))
+
+
+def consumption_by_payment_method(spark: SparkSession, folder: str) -> DataFrame:
+    """Each fiscal year's consumption by payment method."""
+    return accounts.consumption_by_payment_method(
+        current_ledger(spark, folder), *_tables(spark, folder, "billings", "societies")
+    )
+
+
+def company_account_sheet(spark: SparkSession, folder: str) -> DataFrame:
+    """One line for each active company for its account manager."""
+    return accounts.company_account_sheet(
+        *_tables(spark, folder, "societies", "billings", "bills"), crm_portfolio(spark, folder), current_ledger(spark, folder)
+    )
+
+
 # --- Bills -------------------------------------------------------------------
 
 

@@ -75,7 +75,7 @@ def new_entities_by_month(bills: DataFrame, billings: DataFrame) -> DataFrame:
     )
 
 
-def _company_pairs(billings: DataFrame, societies: DataFrame) -> DataFrame:
+def company_pairs(billings: DataFrame, societies: DataFrame) -> DataFrame:
     """Distinct (billing id, company) pairs: a bill reaching two entities of one company counts once."""
     return entity_companies(billings, societies).select("billingId", "companyId").distinct()
 
@@ -87,7 +87,7 @@ def company_activity_span(bills: DataFrame, billings: DataFrame, societies: Data
         .groupBy("billingId", month_start(F.col("createdAt")).alias("year_month"))
         .agg(count_rows().alias("bills"), F.min("createdAt").alias("first"), F.max("createdAt").alias("last"))
     )
-    joined = per_id_month.join(_company_pairs(billings, societies), "billingId", "inner")
+    joined = per_id_month.join(company_pairs(billings, societies), "billingId", "inner")
     return joined.groupBy("companyId").agg(
         F.min("first").alias("first_bill_at"),
         F.max("last").alias("last_bill_at"),
@@ -106,7 +106,7 @@ def credit_share_by_company(
         .groupBy("billingId", "type")
         .agg(count_rows().alias("n"), money_sum(F.col("amount")).alias("amount"))
     )
-    joined = per_id_type.join(_company_pairs(billings, societies), "billingId", "inner")
+    joined = per_id_type.join(company_pairs(billings, societies), "billingId", "inner")
     is_credit = F.col("type") == "credit"
     out = joined.groupBy("companyId").agg(
         F.coalesce(F.sum(F.when(~is_credit, F.col("n"))), F.lit(0)).cast("bigint").alias("debit_count"),
@@ -196,7 +196,7 @@ def golive_to_first_bill(portfolio: DataFrame, bills: DataFrame, billings: DataF
         .agg(F.min("createdAt").alias("first"))
     )
     first_bill = (
-        first_per_id.join(_company_pairs(billings, societies), "billingId", "inner")
+        first_per_id.join(company_pairs(billings, societies), "billingId", "inner")
         .groupBy(F.col("companyId").alias("societyId"))
         .agg(F.min("first").alias("first_bill_at"))
     )

@@ -287,3 +287,17 @@ SELECT nullif(raison, '') AS raison, year_month, month, year, nullif(billingId,
        totalAmount, "count", nullif(month_labels, '') AS month_labels
 FROM ({CONSUMPTION_LEDGER_SQL}) l
 """
+
+# Reference SQL (DuckDB) for the ledger after the close of 2024-2025: the next year's rows over the frozen ledger.
+_NEXT_YEAR_SQL = (
+    CONFORMED_CONSUMPTION_SQL.replace("2024-10-01 00:00:00+00", "2025-10-01 00:00:00+00")
+    .replace("DATE '2024-10-01' AND DATE '2025-09-30' THEN '2024-2025'", "DATE '2025-10-01' AND DATE '2026-09-30' THEN '2025-2026'")
+)
+FISCAL_YEAR_CLOSE_SQL = f"""
+WITH opened AS ({_NEXT_YEAR_SQL}), frozen AS ({CONSUMPTION_LEDGER_SQL})
+SELECT * EXCLUDE (src) FROM (
+  SELECT {", ".join(f'"{c}"' for c in LEDGER_COLUMNS)}, 1 AS src FROM opened
+  UNION ALL SELECT {", ".join(f'"{c}"' for c in LEDGER_COLUMNS)}, 0 AS src FROM frozen
+) AS sides
+QUALIFY row_number() OVER (PARTITION BY {", ".join(f'"{c}"' for c in LEDGER_KEY)} ORDER BY src DESC) = 1
+"""

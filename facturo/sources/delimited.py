@@ -31,6 +31,15 @@ def write_delimited(df: DataFrame, path: str, sep: str = ";") -> None:
 MISSING_TOKENS = ("None", "nan", "NaN", "NA", "N/A", "null", "NULL", "")
 
 
+def read_text(spark: SparkSession, path: str, sep: str = ";") -> DataFrame:
+    """Read delimited text with a header row; every column is text.
+
+    Records may span lines (quoted line breaks), so each file is read by one
+    task; writers produce one file per task, which keeps reads parallel.
+    """
+    return spark.read.options(sep=sep, multiLine=True, inferSchema=False, **_TEXT_OPTIONS).csv(path)
+
+
 def read_delimited(
     spark: SparkSession, path: str, schema: StructType, sep: str = ";", null_tokens=()
 ) -> DataFrame:
@@ -38,10 +47,8 @@ def read_delimited(
 
     Cells exactly equal to one of ``null_tokens`` read as null before casting
     (pass :data:`MISSING_TOKENS` for files written by spreadsheet tools).
-    Records may span lines (quoted line breaks), so each file is read by one
-    task; writers produce one file per task, which keeps reads parallel.
     """
-    raw = spark.read.options(sep=sep, multiLine=True, inferSchema=False, **_TEXT_OPTIONS).csv(path)
+    raw = read_text(spark, path, sep)
     present = set(raw.columns)
     cols = []
     for field in schema.fields:

@@ -7,6 +7,7 @@ read as null and column pruning and filter push-down reach the Parquet reader.
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -125,12 +126,15 @@ def reliable_copy(df: DataFrame) -> DataFrame:
 
 # --- Atomic replacement ---------------------------------------------------
 #
-# A replaced table is a folder of immutable versions plus a one-line pointer to
-# the live one. A run writes a complete new version (Spark's commit protocol
-# makes it visible only once every task succeeded), then swaps the pointer with
-# a single rename. Readers follow the pointer, so they see either the previous
-# or the new table, never a mix; a run stopped before the swap leaves the live
-# table untouched, and running again simply writes and publishes another version.
+# A replaced table is a folder of versions plus a one-line pointer that names the
+# live one, the one before it and a digest of what the live one was made from. A
+# run writes a complete version, then swaps the pointer with a single rename.
+# Readers follow the pointer, so they see either the previous or the new table,
+# never a mix; a run stopped before the swap leaves the live table untouched.
+# There are three places for versions: a run writes over the one that the pointer
+# doesn't name, which holds an older version or the remains of a stopped run.
+
+VERSIONS = ("v=0", "v=1", "v=2")
 
 
 def _hadoop_conf(spark: SparkSession):
@@ -141,37 +145,76 @@ def _hadoop_path(spark: SparkSession, path: str):
     return spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
 
 
-def _read_pointer(spark: SparkSession, path: str) -> str | None:
+def _read_pointer(spark: SparkSession, path: str) -> list[str]:
+    """The words of the pointer: the live version, the one before and the digest of the inputs, as far as known."""
     pointer = _hadoop_path(spark, f"{path}/{CURRENT_POINTER}")
     fs = pointer.getFileSystem(_hadoop_conf(spark))
     if not fs.exists(pointer):
-        return None
+        return []
     stream = fs.open(pointer)
     try:
         reader = spark.sparkContext._jvm.java.io.BufferedReader(
             spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8")
         )
-        return reader.readLine().strip()
+        return reader.readLine().split()
     finally:
         stream.close()
 
 
-def _write_pointer(spark: SparkSession, path: str, version: str) -> None:
+def _write_pointer(spark: SparkSession, path: str, words: list[str]) -> None:
+    """Put a new pointer in the place of the old one in a single step."""
+    jvm, conf = spark.sparkContext._jvm, _hadoop_conf(spark)
     final = _hadoop_path(spark, f"{path}/{CURRENT_POINTER}")
     staged = _hadoop_path(spark, f"{path}/.{CURRENT_POINTER}.{uuid.uuid4().hex}")
-    fs = final.getFileSystem(_hadoop_conf(spark))
+    fs = final.getFileSystem(conf)
     out = fs.create(staged, True)
     try:
-        out.write(bytearray(version.encode("utf-8")))
+        out.write(bytearray(" ".join(words).encode("utf-8")))
     finally:
         out.close()
-    # Hadoop's rename does not replace an existing file; the two-step swap keeps
-    # a pointer in place at every instant except between delete and rename,
-    # where readers fall back to the newest complete version.
-    if not fs.rename(staged, final):
-        fs.delete(final, False)
-        if not fs.rename(staged, final):
-            raise OSError(f"could not publish {version} at {path}")
+    rename = getattr(jvm.org.apache.hadoop.fs, "Options$Rename")
+    options = spark.sparkContext._gateway.new_array(rename, 1)
+    options[0] = rename.OVERWRITE
+    jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), conf).rename(staged, final, options)
+
+
+def free_version(spark: SparkSession, path: str) -> str:
+    """The version that the next run writes: neither the live one nor the one before it."""
+    return next(v for v in VERSIONS if v not in _read_pointer(spark, path)[:2])
+
+
+def publish_version(spark: SparkSession, path: str, version: str, inputs: str = "") -> None:
+    """Make ``version``, completely written, the live one."""
+    _write_pointer(spark, path, [version, *(_read_pointer(spark, path)[:1] or ["-"]), *inputs.split()])
+
+
+def published_versions(spark: SparkSession, path: str) -> list[str]:
+    """Folders of the live version and the one before it, as far as there are any."""
+    return [f"{path}/{version}" for version in _read_pointer(spark, path)[:2] if version != "-"]
+
+
+def inputs_digest(*results: DataFrame) -> str:
+    """Digest of the plans of ``results`` and of the name, size and time of every file they read."""
+    import hashlib
+
+    digest = hashlib.sha1()
+    for df in results:
+        spark = df.sparkSession
+        digest.update(re.sub(r"#\d+L?", "", df._jdf.queryExecution().analyzed().toString()).encode())
+        files = set(df.inputFiles())
+        uri = spark.sparkContext._jvm.java.net.URI
+        for folder in sorted({name.rpartition("/")[0] for name in files}):
+            path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(uri(folder))
+            found = [(f.getPath().toUri().toString(), f) for f in path.getFileSystem(_hadoop_conf(spark)).listStatus(path)]
+            read = {name.replace("///", "/") for name in files}
+            for name, status in sorted((n.replace("///", "/"), f) for n, f in found if n.replace("///", "/") in read):
+                digest.update(f"{name} {status.getLen()} {status.getModificationTime()}\n".encode())
+    return digest.hexdigest()
+
+
+def is_unchanged(spark: SparkSession, path: str, inputs: str) -> bool:
+    """Whether the live version of the table at ``path`` was made from the same inputs."""
+    return inputs in _read_pointer(spark, path)[2:]
 
 
 def finished_folders(spark: SparkSession, path: str, prefix: str) -> dict[str, int]:
@@ -185,30 +228,29 @@ def finished_folders(spark: SparkSession, path: str, prefix: str) -> dict[str, i
     return {n: fs.getFileStatus(mark).getModificationTime() for n, mark in marks.items() if fs.exists(mark)}
 
 
-def _newest_complete_version(spark: SparkSession, path: str) -> str | None:
-    finished = finished_folders(spark, path, "v=")
-    return max(finished, key=finished.get, default=None)
-
-
 def live_version_path(spark: SparkSession, path: str) -> str | None:
     """Folder of the live version of a replaced table, or None when none was published."""
-    version = _read_pointer(spark, path) or _newest_complete_version(spark, path)
-    return None if version is None else f"{path}/{version}"
+    return next(iter(published_versions(spark, path)), None)
 
 
 def replace_table(
-    df: DataFrame, path: str, *, partition_by: tuple[str, ...] = (), fmt: str = "parquet"
+    df: DataFrame, path: str, *, partition_by: tuple[str, ...] = (), fmt: str = "parquet", inputs: str = ""
 ) -> str:
-    """Write ``df`` as the new live version of the table at ``path``; return its folder."""
+    """Write ``df`` as the new live version of the table at ``path``; return its folder.
+
+    With ``inputs``, a digest of what ``df`` is made from, nothing is written if the
+    live version was made from the same.
+    """
     spark = df.sparkSession
-    version = f"v={uuid.uuid4().hex}"
-    writer = df.write.mode("errorifexists").format(fmt)
+    if inputs and is_unchanged(spark, path, inputs):
+        return live_version_path(spark, path)
+    version = free_version(spark, path)
+    writer = df.write.mode("overwrite").format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    target = f"{path}/{version}"
-    writer.save(target)
-    _write_pointer(spark, path, version)
-    return target
+    writer.save(f"{path}/{version}")
+    publish_version(spark, path, version, inputs)
+    return f"{path}/{version}"
 
 
 def read_replaced_table(spark: SparkSession, path: str, schema, fmt: str = "parquet") -> DataFrame:
