@@ -194,7 +194,7 @@ def similar_texts(docs: DataFrame, signed: DataFrame, similarity: float = SIMILA
     split = labelled.groupBy("node").agg(F.min("component").alias("low"), F.max("component").alias("high"))
     apart = labelled.join(split.where("low < high").select("node"), "node", "left_semi")
     more = saved(joining_links(saved(apart, "apart"), sets, similarity), "links")
-    return parts if more.isEmpty() else components(links.unionByName(more)), sets
+    return parts if more.isEmpty() else components(links.select("a", "b").unionByName(more)), sets
 
 
 def joining_links(apart: DataFrame, sets: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
