@@ -9,6 +9,7 @@ writes a table, in which case it returns what was written).
 from __future__ import annotations
 
 import datetime as dt
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,9 +28,12 @@ from facturo.plans import (
     ledger_analytics,
     models,
     nightly,
+    pseudonyms,
     quality,
     releases,
     reports,
+    sheets,
+    year_end,
 )
 from facturo.plans import bills as bills_plans
 from facturo.sources.delimited import read_delimited, write_delimited
@@ -262,6 +266,33 @@ def company_account_sheet(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def billed_to_reported(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each fiscal year's billing the consumption report shows, and why the rest is missing."""
+    return year_end.billed_to_reported(*_tables(spark, folder, "bills", "billings", "societies"))
+
+
+def late_billing_accrual(spark: SparkSession, folder: str) -> DataFrame:
+    """What late bills are expected to add to the months of the closed fiscal year."""
+    return year_end.late_billing_accrual(*_tables(spark, folder, "bills"))
+
+
+def paged_ledger_publication(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the ledger in reading order as numbered text sheets."""
+    return sheets.publish_sheets(current_ledger(spark, folder), f"{job_dir(spark, 'paged_ledger', folder)}/sheets")
+
+
+def pseudonymised_copy(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the company and CRM tables without personal data and list the substitutes.
+
+    The key comes from ``spark.facturo.pseudonym.secret``, which gives the same
+    substitutes in every run; where it is unset, a new random key serves this run only.
+    """
+    societies, crm_pages = _tables(spark, folder, "societies", "crm_pages")
+    secret = spark.conf.get("spark.facturo.pseudonym.secret", None) or secrets.token_hex(32)
+    path = f"{job_dir(spark, 'pseudonymised_copy', folder)}/copy"
+    return pseudonyms.write_copies(societies, crm_pages, secret.encode(), path)
+
+
 # --- Bills -------------------------------------------------------------------
 
 

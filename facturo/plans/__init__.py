@@ -12,6 +12,9 @@
 - ``company_summaries``: payment, pack, corporate-code, vendor and item summaries.
 - ``clusters``: companies that are probably one customer.
 - ``followup``: consumption drops and contracts ending soon.
+- ``year_end``: what the report leaves out, and the accrual of late bills.
+- ``sheets``: the ledger in reading order, as numbered sheets.
+- ``pseudonyms``: copies of company and CRM data without personal values.
 - ``models``: churn scores, forecasts, segments and CRM name matching.
 
 Reference SQL for DuckDB sits beside the code it states, as upper-case constants.

@@ -22,9 +22,10 @@ _TEXT_OPTIONS = {
 }
 
 
-def write_delimited(df: DataFrame, path: str, sep: str = ";") -> None:
+def write_delimited(df: DataFrame, path: str, sep: str = ";", partition_by: tuple[str, ...] = ()) -> None:
     """Overwrite ``path`` with ``df`` as delimited UTF-8 text with a header row."""
-    df.write.mode("overwrite").options(sep=sep, dateFormat="yyyy-MM-dd", **_TEXT_OPTIONS).csv(path)
+    writer = df.write.mode("overwrite").partitionBy(*partition_by)
+    writer.options(sep=sep, dateFormat="yyyy-MM-dd", **_TEXT_OPTIONS).csv(path)
 
 
 # Cell values that hand-kept sheets and exported text use for a missing value.
