@@ -8,13 +8,15 @@ thirteen-word windows around it are compared, and hits grow to whole repeats.
 
 Texts never move. A slice of texts sends its hashes, packed and without repeats,
 to shards by hash value; the shards' answers lie in the shared folder under the
-slice's key, where the next pass over the same slice finds them.
+slice's number, where the next pass finds them. The number follows from the rows'
+places in the table, so it holds however a pass splits the scan. A pass that cuts a
+slice in two reads the answers to the whole for both parts.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from itertools import compress
+from itertools import compress, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -34,10 +36,11 @@ _VALUE_BITS = 30
 _NO_ID = np.iinfo(np.int64).max
 
 Parts = Iterator[tuple[int, dict[str, bytes]]]
+Answers = list[tuple[int, np.ndarray, np.ndarray]]
 
 
 class Slice:
-    """A run of texts with their words, the id of each word's document and a key made from both."""
+    """A run of texts with their words, the id of each word's document and the slice's number."""
 
     def __init__(self, part: pa.RecordBatch):
         self.part = part
@@ -45,9 +48,7 @@ class Slice:
         self.ids = part.column("doc_id").cast(pa.int64()).fill_null(_NO_ID).to_numpy()
         self.doc = self.ids[self.words.text_of_word()]
         self.left = self.words.left_in_text()
-        order = np.arange(1, len(self.doc) + 1, dtype=np.uint64)
-        total = (self.words.hashes * order).sum(dtype=np.uint64) + self.ids.astype(np.uint64).sum(dtype=np.uint64)
-        self.key = f"{int(total):016x}-{len(part)}"
+        self.key = f"n{part.column('slice')[0]}"
 
     def hashes(self, size: int) -> tuple[np.ndarray, np.ndarray]:
         """Places where ``size`` words follow in the same text, and the hashes of those words."""
@@ -58,7 +59,9 @@ class Slice:
 
 def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[Slice]:
     for batch in batches:
-        yield from map(Slice, text_slices(batch, "text", SLICE_BYTES))
+        edges = np.flatnonzero(np.diff(batch.column("slice").to_numpy())) + 1
+        for first, last in pairwise([0, *edges.tolist(), len(batch)]):
+            yield from map(Slice, text_slices(batch.slice(first, last - first), "text", 2 * SLICE_BYTES))
 
 
 def _codes(hashes: np.ndarray, shards: int) -> np.ndarray:
@@ -90,9 +93,9 @@ def _find_anchored(keys: list[np.ndarray], *_: list) -> list[tuple[np.ndarray, n
     return [(np.intersect1d(own >> 2, anchored).astype(np.uint32), np.zeros(0, np.int64)) for own in keys]
 
 
-def _send_passages(piece: Slice, anchored: dict[int, tuple], shards: int) -> Parts:
+def _send_passages(piece: Slice, anchored: Answers, shards: int) -> Parts:
     """Pack the long windows around anchored ones with the smallest and largest document that has them."""
-    known = np.sort(np.concatenate([(s << _VALUE_BITS) | v[0].astype(np.int64) for s, v in anchored.items()]))
+    known = np.sort(np.concatenate([(shard << _VALUE_BITS) | keys.astype(np.int64) for shard, keys, _ in anchored]))
     at, hashes = piece.hashes(BLOCK)
     hits = np.zeros(len(piece.doc) + BLOCK + 1, dtype=np.int64)
     hits[at + 1] = np.isin(_codes(hashes, shards), known)
@@ -125,7 +128,7 @@ def _find_first(keys: list[np.ndarray], least: list, most: list) -> list[tuple[n
 
 
 def _ask(docs: DataFrame, send: Callable[[Slice], Parts], answer: Callable, kind: type, purpose: str) -> str:
-    """Send every slice's hashes to their shards and write the answers under the slices' keys."""
+    """Send every slice's hashes to their shards and write the answers under the slices' numbers."""
 
     def sent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in _slices(batches):
@@ -155,13 +158,13 @@ def _ask(docs: DataFrame, send: Callable[[Slice], Parts], answer: Callable, kind
     return folder
 
 
-def _answers(folder: str, piece: Slice, kind: type) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+def _answers(folder: str, piece: Slice, kind: type) -> Answers:
     """Read what the shards answered to a slice; every slice has an answer, so a missing one is an error."""
     system, path = file_system(f"{folder}/slice={piece.key}")
     table = pq.read_table(path, filesystem=system, columns=["shard", "keys", "ids"], partitioning=None)
-    return {
-        row["shard"]: (np.frombuffer(row["keys"], kind), np.frombuffer(row["ids"], np.int64)) for row in table.to_pylist()
-    }
+    return [
+        (row["shard"], np.frombuffer(row["keys"], kind), np.frombuffer(row["ids"], np.int64)) for row in table.to_pylist()
+    ]
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
@@ -173,9 +176,11 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     single spaces. Null and empty texts have no words. A null id counts as the
     largest; documents with equal ids keep what only they share.
     """
-    texts = docs.select("doc_id", F.col("text").cast("string"))
-    chars = texts.agg(F.sum(F.length("text"))).first()[0] or 0
+    rows, chars = docs.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.length(F.col("text").cast("string"))), F.lit(0))).first()
     shards = 1 + chars // CHARS_PER_SHARD
+    slice_rows = 1 + SLICE_BYTES * rows // max(chars, SLICE_BYTES)
+    number = F.xxhash64("_metadata.file_path", F.floor(F.col("_metadata.row_index") / slice_rows))
+    texts = docs.select("doc_id", F.col("text").cast("string"), number.alias("slice"))
     anchored = _ask(texts, lambda piece: _send_windows(piece, shards), _find_anchored, np.uint32, "anchors")
 
     def send(piece: Slice) -> Parts:
@@ -185,8 +190,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in _slices(batches):
-            found = _answers(repeated, piece, np.uint64).values()
-            keys, first = (np.concatenate(column) for column in zip(*found, strict=True))
+            _, keys, first = zip(*_answers(repeated, piece, np.uint64), strict=True)
+            keys, first = np.concatenate(keys), np.concatenate(first)
             order = np.argsort(keys)
             keys, first = np.append(keys[order], np.uint64(0)), np.append(first[order], _NO_ID)
             at, hashes = piece.hashes(WINDOW)
