@@ -16,7 +16,18 @@ from pyspark.sql import functions as F
 
 from facturo.llm.tables import read_corpus, saved
 
-CANDIDATE = r"[A-Za-z0-9+/_-]{16,}+={0,2}"
+# Whatever is assigned to a credential's name, and long runs of the characters that keys are made of.
+ASSIGNED_VALUE = (
+    r"(?<=[=:]\s{0,2}[\"']?)"
+    r"(?<=(?i:passw(?:or)?d|pwd|passphrase|secret|token|api[_-]?key|access[_-]?key)[\"']?\s{0,2}[=:]\s{0,2}[\"']?)"
+    r"[^\s\"']{4,}+"
+)
+CANDIDATE = rf"{ASSIGNED_VALUE}|[A-Za-z0-9+/_-]{{16,}}+={{0,2}}"
+# Keys that providers issue in a form of their own.
+PROVIDER_KEY = (
+    r"^(AKIA|ASIA)[0-9A-Z]{16}$|^gh[opsu]_[A-Za-z0-9]{36}|^github_pat_|^glpat-|^xox[abprs]-|^AIza[A-Za-z0-9_-]{35}"
+    r"|^[rs]k_live_|^sk-[A-Za-z0-9_-]{20}"
+)
 CONTEXT_CHARS = 48
 CREDENTIAL_NAME = r"(?i)(token|secret|passw|pwd|api.?key|access.?key|credential|auth|bearer)"
 PLACEHOLDER = r"(?i)(example|sample|dummy|placeholder|changeme|your[_-]|x{6})"
@@ -71,7 +82,7 @@ def features(found: Column) -> dict[str, Column]:
         "case_changes": F.regexp_count(value, F.lit("[a-z](?=[A-Z])|[A-Z](?=[a-z])")) / length,
         "dictionary_share": 1 - F.length(F.regexp_replace(value, DICTIONARY, "")) / length,
         "credential_name_before": near.rlike(CREDENTIAL_NAME),
-        "assigned": near.rlike(r"[=:]\s*[\"']?$"),
+        "assigned": near.rlike(r"([=:]\s*[\"']?|(?i:bearer)\s+)$"),
         "placeholder_near": F.concat(near, value, found["after"]).rlike(PLACEHOLDER),
         "test_path": found["path"].rlike(r"(?i)(test|example|sample|mock|fixture)"),
     }
@@ -95,12 +106,13 @@ def fit_forest(labelled: DataFrame) -> RandomForestClassificationModel | None:
 
     At most ``TRAINING_ROWS`` findings of each label are used, drawn by the hash of their value.
     """
-    sample = None
-    for label in (0.0, 1.0):
-        drawn = labelled.where(F.col("label") == label).orderBy(F.xxhash64("finding")).limit(TRAINING_ROWS)
-        sample = drawn if sample is None else sample.unionByName(drawn)
     columns = features(F.col("finding"))
-    rows = saved(sample.select("label", *[c.alias(name) for name, c in columns.items()]), "findings")
+    # Only numbers are drawn from: the texts around the findings stay where they are.
+    measured = labelled.select(
+        "label", F.xxhash64("finding").alias("draw"), *[c.alias(name) for name, c in columns.items()]
+    )
+    harmless, secret = (measured.where(F.col("label") == y).orderBy("draw").limit(TRAINING_ROWS) for y in (0.0, 1.0))
+    rows = saved(harmless.unionByName(secret).drop("draw"), "findings")
     if rows.isEmpty():
         return None
     vectors = VectorAssembler(inputCols=list(columns), outputCol="features").transform(rows)
@@ -145,11 +157,17 @@ def scan_secrets(docs: DataFrame, labelled: DataFrame) -> DataFrame:
     Returns ``row`` (a struct of all input columns, so no name can clash),
     ``findings`` (every candidate in order: ``value``, ``before``, ``after``,
     ``path``, ``score``) and ``redacted``, the text with each secret replaced. A
-    candidate is a secret when half of the trees or more say so. Null and empty
-    texts have no findings and stay as they are; without labelled findings
-    nothing is called a secret.
+    candidate is a secret when half of the trees or more say so. Keys in a provider's
+    own form need no forest: they are secrets unless they stand as an example. Null
+    and empty texts have no findings and stay as they are; without labelled findings
+    only provider keys are called secrets.
     """
     vote = compiled(fit_forest(labelled))
+
+    def score(found: Column, seen: Column) -> Column:
+        issued = found["value"].rlike(PROVIDER_KEY) & (seen["placeholder_near"] == 0)
+        return F.when(issued, F.lit(1.0)).otherwise(vote(seen))
+
     # Features are computed once for each candidate, then read by every tree.
     seen = F.transform(
         "raw",
@@ -161,7 +179,7 @@ def scan_secrets(docs: DataFrame, labelled: DataFrame) -> DataFrame:
         "row",
         "text",
         "gaps",
-        F.transform(seen, lambda both: both["found"].withField("score", vote(both["seen"]))).alias("findings"),
+        F.transform(seen, lambda both: both["found"].withField("score", score(both["found"], both["seen"]))).alias("findings"),
     )
     rebuilt = F.aggregate(
         "findings",

@@ -4,6 +4,7 @@ import hashlib
 import os
 import re
 from itertools import pairwise
+from random import Random
 
 import pyarrow as pa
 import pytest
@@ -132,6 +133,29 @@ def test_secrets_are_replaced_and_the_rest_stays(spark, none):
     assert secrets.scan_secrets(none, secrets.presumed_findings(none)).count() == 0
 
 
+def test_every_kind_of_secret_is_found(spark):
+    # Made-up credentials and look-alikes.
+    def made(i):
+        return hashlib.sha1(f"kind {i}".encode()).hexdigest()
+
+    kinds = [
+        ('password = "{}"', lambda i: f"Tr0u{i}&{made(i)[:4]}!"),
+        ("db_passwd: {}", lambda i: f"{made(i)[:7]}#9"),
+        ("Authorization: Bearer {}", lambda i: made(i)),
+        ("API_KEY={}", lambda i: f"{made(i)[:12]}.{made(i)[12:20]}"),
+        ("we found {} there", lambda i: f"AKIA{made(i)[:16].upper()}"),
+        ("use {} for it", lambda i: f"ghp_{made(i)[:36]}"),
+    ]
+    secret = [(form, value(i)) for i in range(20) for form, value in kinds]
+    harmless = [f"commit {made(i)} of password: required and token: thementioning" for i in range(60)]
+    rows = [(i, form.format(value)) for i, (form, value) in enumerate(secret)]
+    docs = spark.createDataFrame(rows + [(1000 + i, t) for i, t in enumerate(harmless)], "doc_id long, text string")
+    found = {r["doc_id"]: r["redacted"] for r in secrets.scan_secrets(docs, secrets.presumed_findings(docs)).select("row.*", "redacted").collect()}
+    missed = [text for i, text in rows if found[i] != secret[i][0].format(secrets.REDACTED)]
+    assert missed == []
+    assert [found[1000 + i] for i in range(60)] == harmless
+
+
 def test_packing_is_gapless_and_restores_the_tokens(docs, none):
     pieces = packing.token_pieces(docs, read_vocabulary()).withColumn("row", F.monotonically_increasing_id())
     placed = saved(packing.pack(saved(pieces, "pieces")), "placed")
@@ -194,6 +218,40 @@ def test_repeated_passages_stay_in_the_first_document_only(docs, none):
     assert repeated_passages.remove_repeats(none).count() == 0
 
 
+def test_repeats_equal_brute_force_however_the_scan_is_split(spark, monkeypatch):
+    random = Random(5)
+    shared = [[f"s{random.randrange(40)}" for _ in range(random.randrange(10, 60))] for _ in range(12)]
+    texts = {}
+    for i in range(300):
+        parts = [random.choice(shared)[random.randrange(5) :] if random.random() < 0.4 else [f"w{random.random()}"] for _ in range(6)]
+        texts[i] = [word for part in parts for word in part]
+    first = {}
+    for i, words in texts.items():
+        for at in range(len(words) - 12):
+            first.setdefault(tuple(words[at : at + 13]), i)
+    expected = {}
+    for i, words in texts.items():
+        gone = {at + k for at in range(len(words) - 12) if first[tuple(words[at : at + 13])] < i for k in range(13)}
+        expected[i] = " ".join(word for at, word in enumerate(words) if at not in gone)
+    rows = spark.createDataFrame([(i, " ".join(words)) for i, words in texts.items()], "doc_id long, text string")
+    corpus = saved(rows.repartition(9), "corpus")
+    ask, splits = repeated_passages._ask, iter(["1", "9"])
+
+    def ask_then_split_anew(*args):
+        answers = ask(*args)
+        spark.conf.set("spark.sql.files.minPartitionNum", next(splits))
+        return answers
+
+    monkeypatch.setattr(repeated_passages, "_ask", ask_then_split_anew)
+    monkeypatch.setattr(repeated_passages, "SLICE_BYTES", 4000)
+    spark.conf.set("spark.sql.files.minPartitionNum", "4")
+    try:
+        left = repeated_passages.remove_repeats(corpus)
+        assert {r["doc_id"]: r["text"] for r in left.collect()} == expected
+    finally:
+        spark.conf.unset("spark.sql.files.minPartitionNum")
+
+
 def test_perplexity_tells_noise_from_trusted_text(spark):
     noise = [hashlib.sha256(str(i).encode()).hexdigest() for i in range(5)]
     made = [(i, prose(i), "en") for i in range(100)] + [(100 + i, text, "en") for i, text in enumerate([*noise, None])]
