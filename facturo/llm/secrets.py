@@ -22,7 +22,8 @@ ASSIGNED_VALUE = (
     r"(?<=(?i:passw(?:or)?d|pwd|passphrase|secret|token|api[_-]?key|access[_-]?key)[\"']?\s{0,2}[=:]\s{0,2}[\"']?)"
     r"[^\s\"']{4,}+"
 )
-CANDIDATE = rf"{ASSIGNED_VALUE}|[A-Za-z0-9+/_-]{{16,}}+={{0,2}}"
+# Nothing starts inside a word, so a word is looked at once and not from each of its letters.
+CANDIDATE = rf"(?<![A-Za-z0-9+/_-])(?:{ASSIGNED_VALUE}|[A-Za-z0-9+/_-]{{16,}}+={{0,2}})"
 # Keys that providers issue in a form of their own.
 PROVIDER_KEY = (
     r"^(AKIA|ASIA)[0-9A-Z]{16}$|^gh[opsu]_[A-Za-z0-9]{36}|^github_pat_|^glpat-|^xox[abprs]-|^AIza[A-Za-z0-9_-]{35}"
@@ -107,9 +108,10 @@ def fit_forest(labelled: DataFrame) -> RandomForestClassificationModel | None:
     At most ``TRAINING_ROWS`` findings of each label are used, drawn by the hash of their value.
     """
     columns = features(F.col("finding"))
-    # Only numbers are drawn from: the texts around the findings stay where they are.
-    measured = labelled.select(
-        "label", F.xxhash64("finding").alias("draw"), *[c.alias(name) for name, c in columns.items()]
+    # The texts are read once; rows are drawn from the numbers found there.
+    measured = saved(
+        labelled.select("label", F.xxhash64("finding").alias("draw"), *[c.alias(name) for name, c in columns.items()]),
+        "measured-findings",
     )
     harmless, secret = (measured.where(F.col("label") == y).orderBy("draw").limit(TRAINING_ROWS) for y in (0.0, 1.0))
     rows = saved(harmless.unionByName(secret).drop("draw"), "findings")
@@ -147,7 +149,8 @@ def _path(docs: DataFrame) -> Column:
 
 def presumed_findings(docs: DataFrame) -> DataFrame:
     """Candidates of ``docs`` with their presumed labels, to train on when no reviewed findings exist."""
-    found = with_candidates(docs).select(F.explode("raw").alias("finding"))
+    # An inner explode would test the array for emptiness first, and cut every text twice for it.
+    found = with_candidates(docs).select(F.explode_outer("raw").alias("finding")).where("finding IS NOT NULL")
     return found.withColumn("label", presumed_label(F.col("finding")))
 
 
@@ -199,7 +202,8 @@ def secrets_of_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Every candidate in the documents of ``folder``, judged: where it stands and how likely it is a secret."""
     docs = read_corpus(spark, folder, "documents")
     found = scan_secrets(docs, presumed_findings(docs))
-    return found.select("row.doc_id", F.posexplode("findings").alias("finding_no", "finding")).select(
+    each = found.select("row.doc_id", F.posexplode_outer("findings").alias("finding_no", "finding"))
+    return each.where("finding IS NOT NULL").select(
         "doc_id",
         "finding_no",
         F.length("finding.value").alias("length"),
