@@ -109,4 +109,6 @@ def token_counts_of_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Tokens of every document of ``folder``, counted in the token files written from it."""
     docs = read_corpus(spark, folder, "documents")
     written = write_token_files(docs, read_vocabulary(), shared_folder(spark, "tokens"))
-    return written.join(scan_token_files(written), ["file", "document"]).select("doc_id", "n_tokens", "document", "start")
+    # File names compress so well that the planner takes either side for small enough to broadcast.
+    counted = scan_token_files(written).hint("merge")
+    return written.join(counted, ["file", "document"]).select("doc_id", "n_tokens", "document", "start")

@@ -196,6 +196,13 @@ def test_token_files_are_stitched_across_blocks(spark, docs):
     assert len(whole) == len(rows())
 
 
+def test_token_counts_are_joined_without_a_broadcast(spark, docs, scratch_dir):
+    docs.write.parquet(f"{scratch_dir}/documents.parquet")
+    counted = token_counts.token_counts_of_folder(spark, scratch_dir)
+    assert counted.count() == len(rows())
+    assert "Broadcast" not in counted._jdf.queryExecution().executedPlan().toString()
+
+
 def test_archives_store_equal_payloads_once(spark):
     pages = [(1, "u", "<p>a</p>"), (2, "u", "<p>a</p>"), (3, None, None), (4, "x", ""), (5, "y", "é" * 1000)]
     made = spark.createDataFrame(pages, "page_id long, url string, html string")
