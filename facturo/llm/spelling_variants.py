@@ -9,6 +9,9 @@ edit leaves the grams before it and the grams after it as they were.
 For every place where a word may be edited, its unaffected grams are known. A near
 word has all of them, so instead of merging the lists of these grams one by one,
 words meet under all unaffected grams together, and the pair is then verified.
+
+The joins ask for a sort-merge join: the saved words are small as files, but an index
+of their grams is hundreds of times larger, too large to broadcast.
 """
 
 from __future__ import annotations
@@ -164,7 +167,7 @@ def near_words(words: DataFrame) -> DataFrame:
 
     index = words.mapInArrow(run, "word string, n bigint, length bigint, grams bigint")
     other = index.select(F.col("word").alias("near"), F.col("n").alias("near_n"), "length", "grams")
-    met = index.join(other, ["length", "grams"]).where(F.col("word") < F.col("near"))
+    met = index.join(other.hint("merge"), ["length", "grams"]).where(F.col("word") < F.col("near"))
     pairs = met.where(F.levenshtein("word", "near", 1) == 1).select("word", "n", "near", "near_n").distinct()
     names = ("word", "n", "near", "near_n")
     turned = [F.col(c).alias(name) for c, name in zip(("near", "near_n", "word", "n"), names, strict=True)]
@@ -181,7 +184,8 @@ def last_forms(forms: DataFrame) -> DataFrame:
     roots = saved(forms.select("word", F.col("form").alias("root")), "roots")
     while True:
         further = roots.select(F.col("word").alias("root"), F.col("root").alias("next"))
-        moved = saved(roots.join(further, "root", "left").select("word", F.coalesce("next", "root").alias("root"), "next"), "roots")
+        followed = roots.join(further.hint("merge"), "root", "left")
+        moved = saved(followed.select("word", F.coalesce("next", "root").alias("root"), "next"), "roots")
         roots = moved.drop("next")
         if moved.where("next is not null").isEmpty():
             return roots
@@ -207,7 +211,7 @@ def spelling_variants(docs: DataFrame) -> DataFrame:
     near = near_words(words).groupBy("word").agg(F.count(F.lit(1)).alias("n_near"), best)
     is_form = -F.col("best.rank") >= FORM_RATIO * F.col("n")
     formed = saved(
-        words.join(near, "word", "left").select(
+        words.join(near.hint("merge"), "word", "left").select(
             "word",
             F.when(is_form, F.col("best.near")).alias("form"),
             "n",
@@ -217,7 +221,7 @@ def spelling_variants(docs: DataFrame) -> DataFrame:
         "forms",
     )
     roots = last_forms(formed.where(F.col("form").isNotNull()))
-    return formed.join(roots, "word", "left").select(
+    return formed.join(roots.hint("merge"), "word", "left").select(
         "word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n"
     )
 

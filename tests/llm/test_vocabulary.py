@@ -9,6 +9,7 @@ import pyarrow as pa
 
 from facturo.llm import source_divergence, spelling_variants
 from facturo.llm.packed_terms import count_terms
+from facturo.llm.tables import saved
 from facturo.llm.words import as_texts, find_runs
 
 SCHEMA = "doc_id long, text string, lang string, source string, term string, n string, word string"
@@ -112,6 +113,13 @@ def test_spelling_variants_match_a_plain_version(spark):
     assert spelling_variants.spelling_variants(docs.where("false")).count() == 0
 
 
+def test_variants_are_joined_without_a_broadcast(spark):
+    docs = spark.createDataFrame(made_up_docs(), SCHEMA)
+    near = spelling_variants.near_words(saved(spelling_variants.frequent_words(docs), "words"))
+    for found in (near, spelling_variants.spelling_variants(docs)):
+        assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_forms_are_followed_to_the_last(spark):
     chain = [(f"w{i}", f"w{i + 1}") for i in range(9)]
     found = spelling_variants.last_forms(spark.createDataFrame(chain, "word string, form string")).collect()
