@@ -98,10 +98,11 @@ def warning_report_clean(warning: DataFrame, year_columns=WARNING_YEAR_COLUMNS)
     return warning.select(*cols)
 
 
-def write_destination(df: DataFrame, path: str, fmt: str = "csv") -> dict:
+def write_destination(df: DataFrame, path: str, fmt: str = "csv", compression: str | None = None) -> dict:
     """Overwrite one destination with a header and ``df`` in publishable form.
 
-    The row count is observed while writing, so the data is read once.
+    The row count is observed while writing, so the data is read once. ``compression``
+    names a codec such as ``gzip``; by default the format's own applies, none for CSV.
     """
     flat = publishable(df)
     obs = Observation()
@@ -110,13 +111,21 @@ def write_destination(df: DataFrame, path: str, fmt: str = "csv") -> dict:
     if fmt == "csv":
         writer = writer.options(header=True, escape='"', emptyValue="", ignoreLeadingWhiteSpace=False,
                                 ignoreTrailingWhiteSpace=False, encoding="UTF-8")
+    if compression:
+        writer = writer.option("compression", compression)
     writer.save(path)
     rows = int(obs.get["rows"])
     columns = len(flat.columns)
     return {"rows": rows, "columns": columns, "cells": (rows + 1) * columns}
 
 
-def publish_reports(spark: SparkSession, reports: dict[str, DataFrame | None], root: str, fmt: str = "csv") -> DataFrame:
+def publish_reports(
+    spark: SparkSession,
+    reports: dict[str, DataFrame | None],
+    root: str,
+    fmt: str = "csv",
+    compression: str | None = None,
+) -> DataFrame:
     """Publish each (destination, report) pair, fully overwriting the destination.
 
     A destination whose report is ``None`` (a missing input) is skipped without
@@ -127,7 +136,7 @@ def publish_reports(spark: SparkSession, reports: dict[str, DataFrame | None], r
         df = reports.get(name)
         if df is None:
             continue
-        m = write_destination(df, f"{root.rstrip('/')}/{name}", fmt)
+        m = write_destination(df, f"{root.rstrip('/')}/{name}", fmt, compression)
         out.append((name, m["rows"], m["columns"], m["cells"]))
     return spark.createDataFrame(out, METRICS_SCHEMA)
 

@@ -4,11 +4,12 @@ import os
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from facturo import jobs
-from facturo.plans import ledger, releases, reports
+from facturo.plans import consumption, ledger, releases, reports
 from facturo.sources.delimited import read_text
-from facturo.sources.tables import free_version, inputs_digest, published_versions, replace_table
+from facturo.sources.tables import free_version, inputs_digest, published_versions, read_table, replace_table
 
 
 def files(path):
@@ -41,6 +42,55 @@ def test_changes_between_releases_count_repeated_rows(spark, scratch_dir):
     }
 
 
+def shuffled_bytes(df):
+    """Bytes of the rows that ``df`` exchanges between tasks when it runs."""
+    df.collect()
+
+    def sizes(node):
+        name = node.getClass().getSimpleName()
+        if name == "AdaptiveSparkPlanExec":
+            return sizes(node.executedPlan())
+        if name.endswith("QueryStageExec"):
+            return sizes(node.plan())
+        own = node.metrics().apply("dataSize").value() if name == "ShuffleExchangeExec" else 0
+        return own + sum(sizes(node.children().apply(i)) for i in range(node.children().size()))
+
+    return sizes(df._jdf.queryExecution().executedPlan())
+
+
+def test_wide_reports_cost_no_more_to_compare_and_little_to_keep(spark, scratch_dir):
+    sizes = {}
+    for width in (1, 200):
+        root, rows = f"{scratch_dir}/{width}", [(f"r{i}", f"{i % 7} street " * width) for i in range(500)]
+        report = spark.createDataFrame(rows, "raison string, address string")
+        for n in (400, 500):
+            releases.publish_release(spark, {"entities": report.limit(n)}, root)
+        changes = releases.release_changes(spark, root)
+        assert [tuple(r) for r in changes.collect()] == [("entities", 400, 500, 100, 0)]
+        sizes[width] = shuffled_bytes(changes)
+    assert 0 < sizes[200] < 1.1 * sizes[1]
+    kept = sum(os.path.getsize(name) for name, _ in files(f"{root}/v=1/entities"))
+    assert kept < 0.2 * sum(len(a) + len(b) for a, b in rows)
+
+
+def test_texts_that_join_to_the_same_row_are_told_apart(spark, scratch_dir):
+    first = [("ab", ""), ("a,b", "c"), ('a","b', "c"), ("é", None)]
+    second = [("a", "b"), ("a", "b,c"), ("a", 'b","c'), ("é", "")]
+    for rows in (first, second):
+        report = spark.createDataFrame(rows, "raison string, address string")
+        releases.publish_release(spark, {"entities": report}, scratch_dir)
+    assert [tuple(r) for r in releases.release_changes(spark, scratch_dir).collect()] == [("entities", 4, 4, 3, 3)]
+
+
+def test_a_ledger_kept_together_has_the_same_rows(spark, mid_dir):
+    history = read_table(spark, mid_dir, "consumption_history", with_order=True)
+    twice = history.unionByName(history.withColumn("_order_row", F.col("_order_row") + 1_000_000).withColumn("count", F.lit(7).cast("bigint")))
+    current = jobs.conformed_consumption(spark, mid_dir)
+    plain, together = (consumption.consumption_ledger(twice, current, by) for by in ((), ("billingId",)))
+    assert together.count() == plain.count()
+    assert together.exceptAll(plain).isEmpty()
+
+
 @pytest.mark.parametrize("written", range(6))
 def test_a_stopped_release_leaves_the_old_one_whole(spark, scratch_dir, monkeypatch, written):
     for n in (1, 2):
